@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-from collections import Counter
+from collections import defaultdict
 
 import duckdb
 import numpy as np
@@ -21,30 +21,61 @@ def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v, digits: int):
+def _norm(v):
     if v is None:
         return None
-    if isinstance(v, float) or isinstance(v, np.floating):
-        if math.isnan(v):
-            return None
-        return round(float(v), digits) + 0.0
-    if isinstance(v, (np.integer,)):
+    if isinstance(v, (float, np.floating)):
+        return None if math.isnan(v) else float(v) + 0.0
+    if isinstance(v, np.integer):
         return int(v)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime()
     if isinstance(v, (list, tuple, np.ndarray)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_norm(x) for x in v)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
-    if isinstance(v, bool) or isinstance(v, np.bool_):
+    if isinstance(v, np.bool_):
         return bool(v)
     return v
 
 
-def rows_of(records, digits: int) -> Counter:
-    return Counter(tuple(_norm(v, digits) for v in r) for r in records)
+_FLOAT = "<float>"
+
+
+def _split(row):
+    """(non-float part, float part) of a normalised row."""
+    key = tuple(_FLOAT if isinstance(v, float) else v for v in row)
+    floats = tuple(v for v in row if isinstance(v, float))
+    return key, floats
+
+
+def _close(a: tuple, b: tuple, rel: float, abs_: float) -> bool:
+    return len(a) == len(b) and all(math.isclose(x, y, rel_tol=rel, abs_tol=abs_) for x, y in zip(a, b))
+
+
+def diff_rows(left, right, rel: float = 1e-9, abs_: float = 1e-9):
+    """Rows of ``left`` and of ``right`` that have no partner in the other (floats within tolerance)."""
+    groups_l, groups_r = defaultdict(list), defaultdict(list)
+    for r in left:
+        k, f = _split(tuple(_norm(v) for v in r))
+        groups_l[k].append(f)
+    for r in right:
+        k, f = _split(tuple(_norm(v) for v in r))
+        groups_r[k].append(f)
+    only_l, only_r = [], []
+    for k in set(groups_l) | set(groups_r):
+        a, b = sorted(groups_l.get(k, [])), sorted(groups_r.get(k, []))
+        rest = list(b)
+        for f in a:
+            hit = next((i for i, g in enumerate(rest) if _close(f, g, rel, abs_)), None)
+            if hit is None:
+                only_l.append((k, f))
+            else:
+                rest.pop(hit)
+        only_r.extend((k, g) for g in rest)
+    return only_l, only_r
 
 
 def spark_rows(df) -> list[tuple]:
@@ -57,15 +88,13 @@ def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
-def assert_same_rows(sdf, con, sql: str, digits: int = 6) -> int:
-    """Assert equal columns and equal row multisets (floats compared to ``digits`` decimals)."""
+def assert_same_rows(sdf, con, sql: str, rel: float = 1e-9) -> int:
+    """Assert equal column names and equal row multisets (floats within a relative tolerance)."""
     cols, drows = duck_rows(con, sql)
     assert list(sdf.columns) == cols, (sdf.columns, cols)
     srows = spark_rows(sdf)
-    a, b = rows_of(srows, digits), rows_of(drows, digits)
-    if a != b:
-        only_s = list((a - b).items())[:5]
-        only_d = list((b - a).items())[:5]
+    only_s, only_d = diff_rows(srows, drows, rel)
+    if only_s or only_d:
         raise AssertionError(f"{len(srows)} spark rows vs {len(drows)} duckdb rows\n"
-                             f"only in spark: {only_s}\nonly in duckdb: {only_d}")
+                             f"only in spark: {only_s[:5]}\nonly in duckdb: {only_d[:5]}")
     return len(srows)
