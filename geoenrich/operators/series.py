@@ -128,3 +128,24 @@ def dedupe_rain_log(rain_log: DataFrame) -> DataFrame:
 def dedupe_pm25_log(pm25_log: DataFrame) -> DataFrame:
     """PM2.5 log on grid cells with exact repeats removed (null equals null)."""
     return pm25_observations(pm25_log).distinct()
+
+
+# --- cache writes --------------------------------------------------------------------------------
+
+def cache_updates(aq: DataFrame, rain: DataFrame) -> DataFrame:
+    """Keyed cache writes of valid responses: ``key, value, fetched_at, response_id``.
+
+    ``aq`` and ``rain`` are checked responses (see :mod:`geoenrich.operators.series`).
+    """
+    aq_valid = with_response_cell(aq.filter(F.col("reason").isNull()))
+    hourly = explode_hourly(aq_valid, ["response_id", "fetched_at", *CELL])
+    pm = (daily_means(hourly, ["response_id", "fetched_at", *CELL])
+          .filter(F.col("pm2_5").isNotNull())
+          .select(C.pm25_key("rounded_lat", "rounded_lon", "date").alias("key"),
+                  F.col("pm2_5").alias("value"), "fetched_at", "response_id"))
+    rain_valid = with_response_cell(rain.filter(F.col("reason").isNull()))
+    entries = explode_daily_map(rain_valid, ["response_id", "fetched_at", *CELL])
+    rn = (kept_readings(entries, ["response_id", "fetched_at", *CELL])
+          .select(C.rain_key("rounded_lat", "rounded_lon", "date").alias("key"),
+                  F.col("precipitation_mm").alias("value"), "fetched_at", "response_id"))
+    return pm.unionByName(rn)

@@ -131,3 +131,90 @@ FEATURES_SQL = f"""
 SELECT {CLEAN_COLS}, holiday_this_week, avg_precipitation_7days, pm2_5
 FROM ({FEATURES_WITH_INDICATORS_SQL})
 """
+
+
+# --- topic messages and API responses ----------------------------------------------------------
+
+MSG_TEXT = "(CASE WHEN value IS NOT NULL THEN try(decode(value)) END)"
+
+AQ_CHECK_SQL = """
+WITH a AS (SELECT *, (CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END) AS ok FROM aq_responses),
+b AS (SELECT *, CASE WHEN ok THEN json_extract(body, '$.hourly.time') END AS tj,
+                CASE WHEN ok THEN json_extract(body, '$.hourly.pm2_5') END AS pj FROM a)
+SELECT *, CASE WHEN status <> 200 THEN 'status' WHEN NOT ok THEN 'invalid_json'
+  WHEN tj IS NULL OR pj IS NULL OR json_type(tj) <> 'ARRAY' OR json_type(pj) <> 'ARRAY'
+       OR json_array_length(tj) = 0 OR json_array_length(pj) = 0 THEN 'no_series'
+  WHEN json_array_length(tj) <> json_array_length(pj) THEN 'unequal_lengths' END AS reason
+FROM b
+"""
+
+RAIN_CHECK_SQL = """
+WITH a AS (SELECT *, (CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END) AS ok FROM rain_responses),
+b AS (SELECT *, CASE WHEN ok THEN json_extract(body, '$.properties.parameter.PRECTOTCORR') END AS mj FROM a)
+SELECT *, CASE WHEN status <> 200 THEN 'status' WHEN NOT ok THEN 'invalid_json'
+  WHEN mj IS NULL OR json_type(mj) <> 'OBJECT' OR len(json_keys(mj)) = 0 THEN 'no_series' END AS reason
+FROM b
+"""
+
+AQ_READINGS_SQL = f"""
+SELECT response_id, msg_offset, fetched_at, {cell('lat')} AS rounded_lat, {cell('lon')} AS rounded_lon,
+  unnest(json_extract_string(tj, '$[*]')) AS t, unnest(pj::DOUBLE[]) AS v
+FROM ({AQ_CHECK_SQL}) WHERE reason IS NULL
+"""
+
+RAIN_READINGS_SQL = f"""
+SELECT response_id, msg_offset, fetched_at, rounded_lat, rounded_lon, k,
+  strptime(k, '%Y%m%d')::DATE AS date, json_extract(mj, '/' || k)::DOUBLE AS precipitation_mm
+FROM (SELECT *, {cell('lat')} AS rounded_lat, {cell('lon')} AS rounded_lon, unnest(json_keys(mj)) AS k
+      FROM ({RAIN_CHECK_SQL}) WHERE reason IS NULL)
+WHERE regexp_matches(k, '^[0-9]{{8}}$') AND try_strptime(k, '%Y%m%d') IS NOT NULL
+"""
+
+RAIN_KEPT_SQL = f"""
+SELECT * FROM ({RAIN_READINGS_SQL}) WHERE precipitation_mm IS NOT NULL AND precipitation_mm <> -999.0
+"""
+
+AQ_LATEST_SQL = f"""
+SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {cell('lat')}, {cell('lon')}
+                                             ORDER BY fetched_at DESC, response_id DESC) AS rn
+               FROM ({AQ_CHECK_SQL}) WHERE reason IS NULL) WHERE rn = 1
+"""
+
+RAIN_LATEST_SQL = f"""
+SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {cell('lat')}, {cell('lon')}
+                                             ORDER BY fetched_at DESC, response_id DESC) AS rn
+               FROM ({RAIN_CHECK_SQL}) WHERE reason IS NULL) WHERE rn = 1
+"""
+
+DECODE_CELL_MESSAGES_SQL = f"""
+WITH m AS (SELECT "offset", {MSG_TEXT} AS t FROM cell_messages),
+o AS (SELECT "offset", t, (CASE WHEN json_valid(t) THEN json_type(t) = 'OBJECT' ELSE false END) AS obj FROM m),
+n AS (SELECT "offset", obj,
+        CASE WHEN obj AND json_type(t, '$.lat') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+             THEN json_extract(t, '$.lat')::DOUBLE END AS lat,
+        CASE WHEN obj AND json_type(t, '$.lon') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+             THEN json_extract(t, '$.lon')::DOUBLE END AS lon
+      FROM o)
+SELECT "offset",
+  CASE WHEN lat IS NOT NULL AND lon IS NOT NULL THEN lat END AS lat,
+  CASE WHEN lat IS NOT NULL AND lon IS NOT NULL THEN lon END AS lon,
+  CASE WHEN NOT obj THEN 'invalid_json' WHEN lat IS NULL OR lon IS NULL THEN 'missing_coordinates' END AS reason
+FROM n
+"""
+
+# Keyed latest value of every cached daily measure.
+CACHE_VALUES_SQL = f"""
+WITH pm AS (
+  SELECT response_id, fetched_at, rounded_lat, rounded_lon, strptime(substr(t, 1, 10), '%Y-%m-%d')::DATE AS date,
+         avg(v) AS value
+  FROM ({AQ_READINGS_SQL}) GROUP BY ALL
+),
+keyed AS (
+  SELECT 'pm25:' || rounded_lat::VARCHAR || ':' || rounded_lon::VARCHAR || ':' || strftime(date, '%Y-%m-%d') AS key,
+         value, fetched_at, response_id FROM pm WHERE value IS NOT NULL
+  UNION ALL
+  SELECT 'rain:' || rounded_lat::VARCHAR || ':' || rounded_lon::VARCHAR || ':' || strftime(date, '%Y%m%d'),
+         precipitation_mm, fetched_at, response_id FROM ({RAIN_KEPT_SQL})
+)
+SELECT key, arg_max(value, (fetched_at, response_id)) AS value FROM keyed GROUP BY key
+"""

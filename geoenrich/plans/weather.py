@@ -240,22 +240,7 @@ def cell_rain_lookback_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- cell messages -----------------------------------------------------------------------------
 
-_MSG_TEXT = "(CASE WHEN value IS NOT NULL THEN try(decode(value)) END)"
-DECODE_CELL_MESSAGES_SQL = f"""
-WITH m AS (SELECT "offset", {_MSG_TEXT} AS t FROM cell_messages),
-o AS (SELECT "offset", t, (CASE WHEN json_valid(t) THEN json_type(t) = 'OBJECT' ELSE false END) AS obj FROM m),
-n AS (SELECT "offset", obj,
-        CASE WHEN obj AND json_type(t, '$.lat') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
-             THEN json_extract(t, '$.lat')::DOUBLE END AS lat,
-        CASE WHEN obj AND json_type(t, '$.lon') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
-             THEN json_extract(t, '$.lon')::DOUBLE END AS lon
-      FROM o)
-SELECT "offset",
-  CASE WHEN lat IS NOT NULL AND lon IS NOT NULL THEN lat END AS lat,
-  CASE WHEN lat IS NOT NULL AND lon IS NOT NULL THEN lon END AS lon,
-  CASE WHEN NOT obj THEN 'invalid_json' WHEN lat IS NULL OR lon IS NULL THEN 'missing_coordinates' END AS reason
-FROM n
-"""
+DECODE_CELL_MESSAGES_SQL = Q.DECODE_CELL_MESSAGES_SQL
 
 
 def decode_cell_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,29 +266,12 @@ def repeated_cell_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- responses ---------------------------------------------------------------------------------
 
-_AQ_CHECK_SQL = """
-WITH a AS (SELECT *, (CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END) AS ok FROM aq_responses),
-b AS (SELECT *, CASE WHEN ok THEN json_extract(body, '$.hourly.time') END AS tj,
-                CASE WHEN ok THEN json_extract(body, '$.hourly.pm2_5') END AS pj FROM a)
-SELECT *, CASE WHEN status <> 200 THEN 'status' WHEN NOT ok THEN 'invalid_json'
-  WHEN tj IS NULL OR pj IS NULL OR json_type(tj) <> 'ARRAY' OR json_type(pj) <> 'ARRAY'
-       OR json_array_length(tj) = 0 OR json_array_length(pj) = 0 THEN 'no_series'
-  WHEN json_array_length(tj) <> json_array_length(pj) THEN 'unequal_lengths' END AS reason
-FROM b
-"""
 
-_RAIN_CHECK_SQL = """
-WITH a AS (SELECT *, (CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END) AS ok FROM rain_responses),
-b AS (SELECT *, CASE WHEN ok THEN json_extract(body, '$.properties.parameter.PRECTOTCORR') END AS mj FROM a)
-SELECT *, CASE WHEN status <> 200 THEN 'status' WHEN NOT ok THEN 'invalid_json'
-  WHEN mj IS NULL OR json_type(mj) <> 'OBJECT' OR len(json_keys(mj)) = 0 THEN 'no_series' END AS reason
-FROM b
-"""
 
 PAYLOAD_REJECTS_SQL = f"""
-SELECT 'aq' AS source, response_id, reason FROM ({_AQ_CHECK_SQL}) WHERE reason IS NOT NULL
+SELECT 'aq' AS source, response_id, reason FROM ({Q.AQ_CHECK_SQL}) WHERE reason IS NOT NULL
 UNION ALL
-SELECT 'rain', response_id, reason FROM ({_RAIN_CHECK_SQL}) WHERE reason IS NOT NULL
+SELECT 'rain', response_id, reason FROM ({Q.RAIN_CHECK_SQL}) WHERE reason IS NOT NULL
 """
 
 
@@ -324,14 +292,9 @@ def payload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return aq.unionByName(rain)
 
 
-_AQ_READINGS_SQL = f"""
-SELECT response_id, msg_offset, fetched_at, {Q.cell('lat')} AS rounded_lat, {Q.cell('lon')} AS rounded_lon,
-  unnest(json_extract_string(tj, '$[*]')) AS t, unnest(pj::DOUBLE[]) AS v
-FROM ({_AQ_CHECK_SQL}) WHERE reason IS NULL
-"""
 
 HOURLY_PM25_READINGS_SQL = f"""
-SELECT response_id, strptime(t, '%Y-%m-%dT%H:%M') AS ts, v AS pm2_5 FROM ({_AQ_READINGS_SQL})
+SELECT response_id, strptime(t, '%Y-%m-%dT%H:%M') AS ts, v AS pm2_5 FROM ({Q.AQ_READINGS_SQL})
 """
 
 
@@ -342,19 +305,9 @@ def hourly_pm25_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly.select("response_id", F.col("time").try_cast("timestamp_ntz").alias("ts"), "pm2_5")
 
 
-_RAIN_READINGS_SQL = f"""
-SELECT response_id, msg_offset, fetched_at, rounded_lat, rounded_lon, k,
-  strptime(k, '%Y%m%d')::DATE AS date, json_extract(mj, '/' || k)::DOUBLE AS precipitation_mm
-FROM (SELECT *, {Q.cell('lat')} AS rounded_lat, {Q.cell('lon')} AS rounded_lon, unnest(json_keys(mj)) AS k
-      FROM ({_RAIN_CHECK_SQL}) WHERE reason IS NULL)
-WHERE regexp_matches(k, '^[0-9]{{8}}$') AND try_strptime(k, '%Y%m%d') IS NOT NULL
-"""
 
-_RAIN_KEPT_SQL = f"""
-SELECT * FROM ({_RAIN_READINGS_SQL}) WHERE precipitation_mm IS NOT NULL AND precipitation_mm <> -999.0
-"""
 
-DAILY_RAIN_READINGS_SQL = f"SELECT response_id, date, precipitation_mm FROM ({_RAIN_KEPT_SQL})"
+DAILY_RAIN_READINGS_SQL = f"SELECT response_id, date, precipitation_mm FROM ({Q.RAIN_KEPT_SQL})"
 
 
 def daily_rain_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -365,15 +318,10 @@ def daily_rain_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- backfill_pm25 / backfill_rainfall ---------------------------------------------------------
 
-_AQ_LATEST_SQL = f"""
-SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {Q.cell('lat')}, {Q.cell('lon')}
-                                             ORDER BY fetched_at DESC, response_id DESC) AS rn
-               FROM ({_AQ_CHECK_SQL}) WHERE reason IS NULL) WHERE rn = 1
-"""
 
 BACKFILL_PM25_SQL = f"""
 SELECT rounded_lat, rounded_lon, strptime(substr(t, 1, 10), '%Y-%m-%d')::DATE AS date, avg(v) AS pm2_5
-FROM ({_AQ_READINGS_SQL}) WHERE response_id IN (SELECT response_id FROM ({_AQ_LATEST_SQL}))
+FROM ({Q.AQ_READINGS_SQL}) WHERE response_id IN (SELECT response_id FROM ({Q.AQ_LATEST_SQL}))
 GROUP BY ALL
 """
 
@@ -398,15 +346,10 @@ def backfill_pm25(spark: SparkSession, data_dir: str) -> DataFrame:
     return _write_and_read(spark, daily.select(*CELL, "date", "pm2_5"), output_path(out, "pm25_daily"))
 
 
-_RAIN_LATEST_SQL = f"""
-SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {Q.cell('lat')}, {Q.cell('lon')}
-                                             ORDER BY fetched_at DESC, response_id DESC) AS rn
-               FROM ({_RAIN_CHECK_SQL}) WHERE reason IS NULL) WHERE rn = 1
-"""
 
 BACKFILL_RAINFALL_SQL = f"""
-SELECT rounded_lat, rounded_lon, date, precipitation_mm FROM ({_RAIN_KEPT_SQL})
-WHERE response_id IN (SELECT response_id FROM ({_RAIN_LATEST_SQL}))
+SELECT rounded_lat, rounded_lon, date, precipitation_mm FROM ({Q.RAIN_KEPT_SQL})
+WHERE response_id IN (SELECT response_id FROM ({Q.RAIN_LATEST_SQL}))
 """
 
 
@@ -432,7 +375,7 @@ def backfill_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PM25_HOUR_OF_DAY_PROFILE_SQL = f"""
 SELECT rounded_lat, rounded_lon, substr(t, 12, 2)::INT AS hour, count(v)::BIGINT AS readings, avg(v) AS mean_pm2_5
-FROM ({_AQ_READINGS_SQL}) WHERE response_id IN (SELECT response_id FROM ({_AQ_LATEST_SQL})) AND v IS NOT NULL
+FROM ({Q.AQ_READINGS_SQL}) WHERE response_id IN (SELECT response_id FROM ({Q.AQ_LATEST_SQL})) AND v IS NOT NULL
 GROUP BY ALL
 """
 
@@ -447,40 +390,7 @@ def pm25_hour_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- latest_cache_values -----------------------------------------------------------------------
 
-LATEST_CACHE_VALUES_SQL = f"""
-WITH pm AS (
-  SELECT response_id, fetched_at, rounded_lat, rounded_lon, strptime(substr(t, 1, 10), '%Y-%m-%d')::DATE AS date,
-         avg(v) AS value
-  FROM ({_AQ_READINGS_SQL}) GROUP BY ALL
-),
-keyed AS (
-  SELECT 'pm25:' || rounded_lat::VARCHAR || ':' || rounded_lon::VARCHAR || ':' || strftime(date, '%Y-%m-%d') AS key,
-         value, fetched_at, response_id FROM pm WHERE value IS NOT NULL
-  UNION ALL
-  SELECT 'rain:' || rounded_lat::VARCHAR || ':' || rounded_lon::VARCHAR || ':' || strftime(date, '%Y%m%d'),
-         precipitation_mm, fetched_at, response_id FROM ({_RAIN_KEPT_SQL})
-)
-SELECT key, arg_max(value, (fetched_at, response_id)) AS value FROM keyed GROUP BY key
-"""
-
-
-def cache_updates(aq: DataFrame, rain: DataFrame) -> DataFrame:
-    """Keyed cache writes of valid responses: ``key, value, fetched_at, response_id``.
-
-    ``aq`` and ``rain`` are checked responses (see :mod:`geoenrich.operators.series`).
-    """
-    aq_valid = series.with_response_cell(aq.filter(F.col("reason").isNull()))
-    hourly = series.explode_hourly(aq_valid, ["response_id", "fetched_at", *CELL])
-    pm = (series.daily_means(hourly, ["response_id", "fetched_at", *CELL])
-          .filter(F.col("pm2_5").isNotNull())
-          .select(C.pm25_key("rounded_lat", "rounded_lon", "date").alias("key"),
-                  F.col("pm2_5").alias("value"), "fetched_at", "response_id"))
-    rain_valid = series.with_response_cell(rain.filter(F.col("reason").isNull()))
-    entries = series.explode_daily_map(rain_valid, ["response_id", "fetched_at", *CELL])
-    rn = (series.kept_readings(entries, ["response_id", "fetched_at", *CELL])
-          .select(C.rain_key("rounded_lat", "rounded_lon", "date").alias("key"),
-                  F.col("precipitation_mm").alias("value"), "fetched_at", "response_id"))
-    return pm.unionByName(rn)
+LATEST_CACHE_VALUES_SQL = Q.CACHE_VALUES_SQL
 
 
 def latest_cache_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -490,6 +400,6 @@ def latest_cache_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     out = new_output_dir(spark, "latest_cache_values")
     log_path = output_path(out, "cache_log")
-    cache_updates(aq_checked(spark, data_dir), rain_checked(spark, data_dir)).write.mode("append").parquet(log_path)
+    series.cache_updates(aq_checked(spark, data_dir), rain_checked(spark, data_dir)).write.mode("append").parquet(log_path)
     log = spark.read.parquet(log_path)
     return _write_and_read(spark, series.upsert_latest(log), output_path(out, "cache_view"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,3 +72,20 @@ def append_csv(df: DataFrame, path: str) -> None:
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read input table ``name`` as a stream of the files that arrive for it, with its declared schema.
+
+    A table stored as one ``<name>.parquet`` file beside others is picked out of ``data_dir`` by
+    name; a table stored as a folder is streamed from that folder.
+    """
+    schema = schemas.TABLES[name]
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    path = table_path(data_dir, name)
+    if "://" not in path and os.path.isdir(path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
