@@ -58,3 +58,9 @@ MONTH_ABBREVIATIONS: tuple[str, ...] = (
 
 # Default topic name of the cell messages.
 CELL_TOPIC = "coordinates-topic"
+
+# Public services the acquisition jobs query: hourly air quality, daily rainfall, and the
+# yearly holiday pages (the year is appended as the last path segment).
+AQ_SERVICE_URL = "https://air-quality-api.open-meteo.com/v1/air-quality"
+RAIN_SERVICE_URL = "https://power.larc.nasa.gov/api/temporal/daily/point"
+HOLIDAY_PAGE_URL = "https://www.officeholidays.com/countries/thailand/bangkok"
