@@ -36,6 +36,9 @@ CSV_READ_OPTIONS = {
     **CSV_WRITE_OPTIONS,
     "multiLine": "true",
     "mode": "PERMISSIVE",
+    # Null is written as an unquoted empty field and empty text as "". Reading with a null marker
+    # that no field holds keeps the two apart: only the unquoted empty field reads back as null.
+    "nullValue": "\u0000",
 }
 
 
