@@ -8,8 +8,10 @@ Physical plan, for a report table far larger than any side table:
   affects (``explode(sequence(0, days))``) and summed per (cell, day), which turns the band into
   an equi-join on ``(rounded_lat, rounded_lon, date)``. Sums are exact decimals, so the result
   does not depend on the order rows arrive in.
-* Reports are shuffled once, on ``(rounded_lat, rounded_lon, date)``. Collapsing identical
-  reports and the PM2.5 join reuse that partitioning, so neither shuffles the reports again.
+* Identical reports are collapsed first, with a map-side partial aggregate and an exchange on
+  all nine columns, so repeated copies never pile up in one task. The collapsed reports are
+  then shuffled once on ``(rounded_lat, rounded_lon, date)`` for the lookback join, and the
+  PM2.5 join reuses that partitioning; adaptive execution splits a hot cell-day if one exists.
 """
 
 from __future__ import annotations
@@ -92,12 +94,9 @@ def pm25_observations(pm25_log: DataFrame, precision: int = config.GRID_PRECISIO
         "date", "pm2_5")
 
 
-def collapse_duplicates(df: DataFrame, cols=schemas.CLEAN_COLUMNS, keep=()) -> DataFrame:
-    """One row per distinct value of ``cols`` (nulls equal nulls, arrays compare in order).
-
-    ``keep`` names extra columns that are functions of ``cols`` and are carried along.
-    """
-    return df.select(*keep, *cols).distinct() if keep else df.select(*cols).distinct()
+def collapse_duplicates(df: DataFrame, cols=schemas.CLEAN_COLUMNS) -> DataFrame:
+    """One row per distinct value of ``cols`` (nulls equal nulls, arrays compare in order)."""
+    return df.select(*cols).distinct()
 
 
 def enrich(clean: DataFrame, holidays: DataFrame, rain_log: DataFrame, pm25_log: DataFrame,
@@ -109,16 +108,19 @@ def enrich(clean: DataFrame, holidays: DataFrame, rain_log: DataFrame, pm25_log:
     ``with_indicators`` adds ``rain_rows`` and ``pm25_missing`` (whether the PM2.5 value was null),
     which tell filled zeros from measurements.
     """
-    reports = with_cell(clean.select(*schemas.CLEAN_COLUMNS))
+    reports = clean.select(*schemas.CLEAN_COLUMNS)
+    if collapse:
+        # Identical reports collapse before anything else: the map-side partial aggregate absorbs
+        # repeated copies, and the exchange hashes all nine columns, so no copy-heavy key lands
+        # in one task.
+        reports = collapse_duplicates(reports)
+    reports = with_cell(reports)
     reports = flag_calendar_week(reports, holidays, first_day=first_day)
     stats = trailing_stats(rain_observations(rain_log), days=days)
     reports = join_lookback(reports, stats)
     reports = reports.withColumn(
         "avg_precipitation_7days",
         F.coalesce(C.rounded_mean(F.col("obs_total"), F.col("obs_rows")), F.lit(0.0)))
-    carried = [*CELL, "holiday_this_week", "obs_rows", "avg_precipitation_7days"]
-    if collapse:
-        reports = collapse_duplicates(reports, keep=carried)
     pm = pm25_observations(pm25_log)
     out = reports.join(pm, list(CELL_DAY), how)
     out = out.withColumns({
