@@ -44,16 +44,26 @@ def holiday_week_buckets(holidays: DataFrame, date_col: str = "holiday_date",
             .filter(F.col("week_start").isNotNull()).distinct())
 
 
-def flag_calendar_week(df: DataFrame, holidays: DataFrame, date_col: str = "date",
-                       flag: str = "holiday_this_week", first_day: str = "sunday") -> DataFrame:
-    """Add ``flag``: whether the row's week holds a calendar date. Keeps the row count; never null."""
+def week_flags(holidays: DataFrame, first_day: str = "sunday") -> DataFrame:
+    """Holiday week buckets ready to join: ``week_start, _hit``, hinted for broadcast when small."""
     buckets = holiday_week_buckets(holidays, first_day=first_day).withColumn("_hit", F.lit(True))
-    buckets = broadcast_if_small(buckets, MAX_BROADCAST_WEEKS)
+    return broadcast_if_small(buckets, MAX_BROADCAST_WEEKS)
+
+
+def flag_weeks(df: DataFrame, flags: DataFrame, date_col: str = "date", flag: str = "holiday_this_week",
+               first_day: str = "sunday") -> DataFrame:
+    """Add ``flag`` from prepared :func:`week_flags`. Keeps the row count; never null."""
     out = df.withColumn("_week_start", C.week_bucket(date_col, first_day))
-    out = out.join(buckets, out["_week_start"] == buckets["week_start"], "left")
+    out = out.join(flags, out["_week_start"] == flags["week_start"], "left")
     return out.withColumn(flag, F.col("_hit").isNotNull()).drop("_week_start", "week_start", "_hit")
 
 
+def flag_calendar_week(df: DataFrame, holidays: DataFrame, date_col: str = "date",
+                       flag: str = "holiday_this_week", first_day: str = "sunday") -> DataFrame:
+    """Add ``flag``: whether the row's week holds a calendar date. Keeps the row count; never null."""
+    return flag_weeks(df, week_flags(holidays, first_day), date_col, flag, first_day)
+
+
 def rain_observations(rain_log: DataFrame, precision: int = config.GRID_PRECISION) -> DataFrame:
     """Rain log rows in true axes: ``rounded_lat, rounded_lon, date, precipitation_mm``.
 
@@ -99,29 +109,27 @@ def collapse_duplicates(df: DataFrame, cols=schemas.CLEAN_COLUMNS) -> DataFrame:
     return df.select(*cols).distinct()
 
 
-def enrich(clean: DataFrame, holidays: DataFrame, rain_log: DataFrame, pm25_log: DataFrame,
-           days: int = config.LOOKBACK_DAYS, how: str = "inner", collapse: bool = True,
-           first_day: str = "sunday", with_indicators: bool = False) -> DataFrame:
-    """Feature rows: clean columns, ``holiday_this_week``, ``avg_precipitation_7days``, ``pm2_5``.
+def side_inputs(holidays: DataFrame, rain_log: DataFrame, pm25_log: DataFrame,
+                days: int = config.LOOKBACK_DAYS, first_day: str = "sunday") -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The prepared side tables of the enrichment: week flags, trailing rain stats, PM2.5 rows."""
+    return (week_flags(holidays, first_day), trailing_stats(rain_observations(rain_log), days=days),
+            pm25_observations(pm25_log))
 
-    ``how="left"`` keeps reports without a same-day PM2.5 row (their ``pm2_5`` becomes 0).
-    ``with_indicators`` adds ``rain_rows`` and ``pm25_missing`` (whether the PM2.5 value was null),
-    which tell filled zeros from measurements.
-    """
+
+def enrich_with(clean: DataFrame, flags: DataFrame, stats: DataFrame, pm: DataFrame, how: str = "inner",
+                collapse: bool = True, first_day: str = "sunday", with_indicators: bool = False) -> DataFrame:
+    """Enrich clean rows with prepared side tables (see :func:`side_inputs`)."""
     reports = clean.select(*schemas.CLEAN_COLUMNS)
     if collapse:
         # Identical reports collapse before anything else: the map-side partial aggregate absorbs
         # repeated copies, and the exchange hashes all nine columns, so no copy-heavy key lands
         # in one task.
         reports = collapse_duplicates(reports)
-    reports = with_cell(reports)
-    reports = flag_calendar_week(reports, holidays, first_day=first_day)
-    stats = trailing_stats(rain_observations(rain_log), days=days)
+    reports = flag_weeks(with_cell(reports), flags, first_day=first_day)
     reports = join_lookback(reports, stats)
     reports = reports.withColumn(
         "avg_precipitation_7days",
         F.coalesce(C.rounded_mean(F.col("obs_total"), F.col("obs_rows")), F.lit(0.0)))
-    pm = pm25_observations(pm25_log)
     out = reports.join(pm, list(CELL_DAY), how)
     out = out.withColumns({
         "pm25_missing": F.col("pm2_5").isNull(),
@@ -131,3 +139,16 @@ def enrich(clean: DataFrame, holidays: DataFrame, rain_log: DataFrame, pm25_log:
     if with_indicators:
         cols += [F.col("obs_rows").alias("rain_rows"), "pm25_missing"]
     return out.select(*cols)
+
+
+def enrich(clean: DataFrame, holidays: DataFrame, rain_log: DataFrame, pm25_log: DataFrame,
+           days: int = config.LOOKBACK_DAYS, how: str = "inner", collapse: bool = True,
+           first_day: str = "sunday", with_indicators: bool = False) -> DataFrame:
+    """Feature rows: clean columns, ``holiday_this_week``, ``avg_precipitation_7days``, ``pm2_5``.
+
+    ``how="left"`` keeps reports without a same-day PM2.5 row (their ``pm2_5`` becomes 0).
+    ``with_indicators`` adds ``rain_rows`` and ``pm25_missing`` (whether the PM2.5 value was null),
+    which tell filled zeros from measurements.
+    """
+    flags, stats, pm = side_inputs(holidays, rain_log, pm25_log, days, first_day)
+    return enrich_with(clean, flags, stats, pm, how, collapse, first_day, with_indicators)

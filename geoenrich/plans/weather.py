@@ -326,24 +326,33 @@ GROUP BY ALL
 """
 
 
-def latest_hourly_per_cell(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly readings of each cell's latest valid response: ``rounded_lat, rounded_lon, time, pm2_5``."""
-    valid = series.with_response_cell(aq_checked(spark, data_dir).filter(F.col("reason").isNull()))
+def latest_hourly(checked: DataFrame) -> DataFrame:
+    """Hourly readings of each cell's latest valid response: ``rounded_lat, rounded_lon, time, pm2_5``."""
+    valid = series.with_response_cell(checked.filter(F.col("reason").isNull()))
     latest = series.latest_per_key(valid, CELL, ["times", "values"])
     return series.explode_hourly(latest, CELL)
 
 
+def latest_hourly_per_cell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly readings of each cell's latest valid response: ``rounded_lat, rounded_lon, time, pm2_5``."""
+    return latest_hourly(aq_checked(spark, data_dir))
+
+
 def backfill_pm25(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly PM2.5 responses reduced to daily local means per cell and written as one series table.
 
     Invalid responses are set aside with their reason beside the series table.
     """
     out = new_output_dir(spark, "backfill_pm25")
-    checked = aq_checked(spark, data_dir)
-    (checked.filter(F.col("reason").isNotNull()).select("response_id", "msg_offset", "status", "reason")
-     .write.mode("overwrite").parquet(output_path(out, "rejects")))
-    daily = series.daily_means(latest_hourly_per_cell(spark, data_dir), CELL)
-    return _write_and_read(spark, daily.select(*CELL, "date", "pm2_5"), output_path(out, "pm25_daily"))
+    # Parsed once, kept for both outputs (blocks lost with an executor are parsed again).
+    checked = aq_checked(spark, data_dir).drop("body").persist()
+    try:
+        (checked.filter(F.col("reason").isNotNull()).select("response_id", "msg_offset", "status", "reason")
+         .write.mode("overwrite").parquet(output_path(out, "rejects")))
+        daily = series.daily_means(latest_hourly(checked), CELL)
+        return _write_and_read(spark, daily.select(*CELL, "date", "pm2_5"), output_path(out, "pm25_daily"))
+    finally:
+        checked.unpersist()
 
 
 
@@ -360,15 +369,19 @@ def backfill_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
     a reason beside the series table.
     """
     out = new_output_dir(spark, "backfill_rainfall")
-    checked = series.with_response_cell(rain_checked(spark, data_dir))
-    (checked.filter(F.col("reason").isNotNull()).select("response_id", "msg_offset", "status", "reason")
-     .write.mode("overwrite").parquet(output_path(out, "rejects")))
-    latest = series.latest_per_key(checked.filter(F.col("reason").isNull()), CELL, ["readings"])
-    entries = series.explode_daily_map(latest, [*CELL, "response_id"])
-    (entries.withColumn("reason", series.reading_reason()).filter(F.col("reason").isNotNull())
-     .write.mode("overwrite").parquet(output_path(out, "reading_rejects")))
-    kept = series.kept_readings(entries, CELL)
-    return _write_and_read(spark, kept, output_path(out, "rain_daily"))
+    # Parsed once, kept for all three outputs (blocks lost with an executor are parsed again).
+    checked = series.with_response_cell(rain_checked(spark, data_dir)).drop("body").persist()
+    try:
+        (checked.filter(F.col("reason").isNotNull()).select("response_id", "msg_offset", "status", "reason")
+         .write.mode("overwrite").parquet(output_path(out, "rejects")))
+        latest = series.latest_per_key(checked.filter(F.col("reason").isNull()), CELL, ["readings"])
+        entries = series.explode_daily_map(latest, [*CELL, "response_id"])
+        (entries.withColumn("reason", series.reading_reason()).filter(F.col("reason").isNotNull())
+         .write.mode("overwrite").parquet(output_path(out, "reading_rejects")))
+        kept = series.kept_readings(entries, CELL)
+        return _write_and_read(spark, kept, output_path(out, "rain_daily"))
+    finally:
+        checked.unpersist()
 
 
 # --- pm25_hour_of_day_profile ------------------------------------------------------------------

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from geoenrich import schemas
 from geoenrich.operators import cells as cell_ops
 from geoenrich.operators import cleaning, enrich, messages
+from geoenrich.operators.sizing import broadcast_if_small
 from geoenrich.plans import sql_fragments as Q
 from geoenrich.sources.storage import new_output_dir, output_path
 from geoenrich.sources.tables import read_table, stream_table
@@ -81,15 +82,26 @@ def build_features_stream(raw: DataFrame, holidays: DataFrame, rain: DataFrame,
                           out: str, available_now: bool = True) -> StreamingQuery:
     """Enrich arriving reports against static side tables and append the feature rows.
 
+    The side tables (holiday week flags, trailing rain stats per cell-day, PM2.5 rows) are
+    prepared once and written beside the output, so a micro-batch only joins against them.
     Identical clean reports collapse across batches: ``dropDuplicates`` on the nine clean
     columns remembers every report already enriched (use the RocksDB state store for large
     volumes). Each batch is enriched with the batch operators and written idempotently.
     """
+    spark = raw.sparkSession
+    flags, stats, pm = enrich.side_inputs(holidays, rain, pm25)
+    prepared = []
+    for name, df in (("week_flags", flags), ("rain_stats", stats), ("pm25", pm)):
+        path = output_path(out, "side", name)
+        df.write.mode("overwrite").parquet(path)
+        prepared.append(spark.read.schema(df.schema).parquet(path))
+    flags, stats, pm = prepared
+    flags = broadcast_if_small(flags, enrich.MAX_BROADCAST_WEEKS)
     clean = cleaning.clean_reports(raw).dropDuplicates(list(schemas.CLEAN_COLUMNS))
     target = output_path(out, "features")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        feats = enrich.enrich(batch, holidays, rain, pm25, collapse=False)
+        feats = enrich.enrich_with(batch, flags, stats, pm, collapse=False)
         write_batch(feats, target, batch_id)
 
     return start_batches(clean, process, output_path(out, "checkpoint"), available_now)
