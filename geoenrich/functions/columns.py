@@ -164,3 +164,31 @@ def encode_cell(lat: Column | str, lon: Column | str) -> Column:
 def strip_whitespace(text: Column | str) -> Column:
     """Remove leading and trailing white space (spaces, tabs, newlines)."""
     return F.regexp_replace(_col(text), r"^\s+|\s+$", "")
+
+
+def presence_flag(c: Column | str) -> Column:
+    """True when an outer join matched (the column is non-null), otherwise false; never null."""
+    return _col(c).isNotNull()
+
+
+def parse_temporal(c: Column | str, fmt: str | None = None) -> Column:
+    """A date from ISO ``yyyy-MM-dd``, compact ``yyyyMMdd``, ISO hour ``yyyy-MM-ddTHH:mm`` or a timestamp.
+
+    With ``fmt`` only that pattern is tried; otherwise the forms are tried in that order. Text that
+    fits none gives null.
+    """
+    x = _col(c)
+    if fmt is not None:
+        return F.try_to_date(x, fmt)
+    text = x.cast("string")
+    return F.coalesce(
+        F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(text, "yyyy-MM-dd")),
+        F.when(text.rlike(r"^\d{8}$"), F.try_to_date(text, "yyyyMMdd")),
+        F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}$"), F.to_date(text.try_cast("timestamp_ntz"))),
+        F.to_date(text.try_cast("timestamp_ntz")),
+    )
+
+
+def parse_coords(coords: Column | str) -> tuple[Column, Column]:
+    """``"lon,lat"`` text to ``(lat, long)`` doubles: item 1 and item 0; null when missing or not a number."""
+    return coordinate_item(coords, 1), coordinate_item(coords, 0)

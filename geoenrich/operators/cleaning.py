@@ -149,3 +149,44 @@ def quarantine(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES,
     """Every rejected raw row with the first rule it fails: ``*keep, reason``."""
     reason = first_failed_stage(raw, rules)
     return raw.select(*keep, reason.alias("reason")).filter(F.col("reason").isNotNull())
+
+
+# --- the rules as single-purpose filters ----------------------------------------------------------
+
+def project(df: DataFrame, cols: Sequence[str], rename: dict[str, str] | None = None) -> DataFrame:
+    """Select ``cols`` in order, then rename per ``rename``."""
+    out = df.select(*cols)
+    return out.withColumnsRenamed(rename) if rename else out
+
+
+def drop_sparse_rows(df: DataFrame, min_non_null: int = config.MIN_NON_NULL,
+                     ignored: Iterable[str] = config.PHOTO_COLUMNS) -> DataFrame:
+    """Rows with at least ``min_non_null`` non-null values outside ``ignored`` (NaN is missing)."""
+    return df.filter(non_null_count(df, ignored) >= min_non_null)
+
+
+def drop_unlabelled(df: DataFrame, col: str = "type") -> DataFrame:
+    """Drop rows whose label text is null or the empty set ``{}``."""
+    return df.filter(_true(F.col(col).isNotNull() & (F.col(col) != "{}")))
+
+
+def after_date(df: DataFrame, col: str = "date", cutoff: str = config.CLEAN_CUTOFF) -> DataFrame:
+    """Rows dated strictly after ``cutoff``; null dates are dropped."""
+    return df.filter(_true(F.col(col) > F.lit(cutoff).cast("date")))
+
+
+def require_columns(df: DataFrame, cols: Sequence[str] = config.AREA_COLUMNS) -> DataFrame:
+    """Rows where every column of ``cols`` is non-null."""
+    return df.filter(_all(F.col(c).isNotNull() for c in cols))
+
+
+def reject_prefix(df: DataFrame, cols: Sequence[str] = config.LINK_CHECKED_COLUMNS,
+                  prefix: str = config.LINK_PREFIX) -> DataFrame:
+    """Drop a row if any of ``cols`` is null or starts with ``prefix`` (case-sensitive)."""
+    return df.filter(_true(_all(F.col(c).isNotNull() & ~F.col(c).startswith(prefix) for c in cols)))
+
+
+def labels_within(df: DataFrame, col: str = "type_array",
+                  vocabulary: Sequence[str] = config.ALLOWED_LABELS) -> DataFrame:
+    """Rows whose every label is in the vocabulary; single labels are never removed."""
+    return df.filter(_true(C.all_labels_allowed(col, vocabulary)))

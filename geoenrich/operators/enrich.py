@@ -130,7 +130,7 @@ def enrich_with(clean: DataFrame, flags: DataFrame, stats: DataFrame, pm: DataFr
     reports = reports.withColumn(
         "avg_precipitation_7days",
         F.coalesce(C.rounded_mean(F.col("obs_total"), F.col("obs_rows")), F.lit(0.0)))
-    out = reports.join(pm, list(CELL_DAY), how)
+    out = join_same_day(reports, pm, "pm2_5", how)
     out = out.withColumns({
         "pm25_missing": F.col("pm2_5").isNull(),
         "pm2_5": F.coalesce(C.half_up("pm2_5"), F.lit(0.0)),
@@ -152,3 +152,44 @@ def enrich(clean: DataFrame, holidays: DataFrame, rain_log: DataFrame, pm25_log:
     """
     flags, stats, pm = side_inputs(holidays, rain_log, pm25_log, days, first_day)
     return enrich_with(clean, flags, stats, pm, how, collapse, first_day, with_indicators)
+
+
+def swap_axes(df: DataFrame, a: str = "lat", b: str = "long") -> DataFrame:
+    """Exchange two columns: reads and writes the rain log's layout (longitude in ``lat``)."""
+    return df.withColumns({a: F.col(b), b: F.col(a)})
+
+
+def trailing_mean(df: DataFrame, obs: DataFrame, value: str = "precipitation_mm",
+                  days: int = config.LOOKBACK_DAYS, out: str = "avg_precipitation_7days",
+                  scale: int | None = config.FEATURE_SCALE) -> DataFrame:
+    """Add the mean of ``obs`` rows of the same cell dated in ``[date - days, date]``.
+
+    ``df`` and ``obs`` carry ``rounded_lat, rounded_lon, date``. Rows without observations get
+    null; missing days are not counted as zero. ``scale`` rounds half-up (``None`` keeps the
+    exact mean).
+    """
+    joined = join_lookback(df, trailing_stats(obs, value, days))
+    if scale is None:
+        mean = F.when(F.col("obs_rows") > 0,
+                      (F.col("obs_total") / F.col("obs_rows").cast("decimal(20,0)")).cast("double"))
+    else:
+        mean = C.rounded_mean(F.col("obs_total"), F.col("obs_rows"), scale)
+    return joined.withColumn(out, mean).drop("obs_rows", "obs_total")
+
+
+def join_same_day(df: DataFrame, obs: DataFrame, value: str = "pm2_5", how: str = "inner") -> DataFrame:
+    """Join rows with observations of the same cell and date, keeping ``df``'s columns and ``value``.
+
+    Every matching observation gives one output row; ``how="left"`` keeps unmatched rows.
+    """
+    return df.join(obs.select(*CELL_DAY, value), list(CELL_DAY), how)
+
+
+def fill_missing(df: DataFrame, defaults: dict[str, float]) -> DataFrame:
+    """Replace null (and NaN) values of the named columns by their defaults."""
+    return df.fillna(defaults)
+
+
+def round_measures(df: DataFrame, cols, scale: int = config.FEATURE_SCALE) -> DataFrame:
+    """Half-up rounding of measure columns (on each value's shortest decimal form)."""
+    return df.withColumns({c: C.half_up(c, scale) for c in cols})

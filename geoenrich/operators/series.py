@@ -149,3 +149,21 @@ def cache_updates(aq: DataFrame, rain: DataFrame) -> DataFrame:
           .select(C.rain_key("rounded_lat", "rounded_lon", "date").alias("key"),
                   F.col("precipitation_mm").alias("value"), "fetched_at", "response_id"))
     return pm.unionByName(rn)
+
+
+def drop_sentinel(df: DataFrame, col: str = "precipitation_mm", sentinel: float = config.RAIN_SENTINEL) -> DataFrame:
+    """Drop missing-value readings marked by ``sentinel``; zero and other negatives stay."""
+    return df.filter(F.col(col) != F.lit(sentinel))
+
+
+def split_failed(checked: DataFrame, reason: str = "reason") -> tuple[DataFrame, DataFrame]:
+    """``(usable, rejected)`` rows of a checked table: the rejected ones carry a non-null reason."""
+    return checked.filter(F.col(reason).isNull()), checked.filter(F.col(reason).isNotNull())
+
+
+def union_series(*dfs: DataFrame) -> DataFrame:
+    """Concatenate per-cell series by column name, keeping repeats."""
+    out = dfs[0]
+    for d in dfs[1:]:
+        out = out.unionByName(d)
+    return out
