@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geoenrich import schemas
@@ -202,3 +202,31 @@ def reports_without_pm25(spark: SparkSession, data_dir: str) -> DataFrame:
     missing = reports.join(keys, ["rounded_lat", "rounded_lon", "date"], "left_anti")
     reason = F.when(F.col("lat").isNull() | F.col("long").isNull(), "no_coordinates").otherwise("no_pm25_row")
     return missing.select(*CLEAN_COLS, reason.alias("reason"))
+
+
+# --- district_monthly_trend --------------------------------------------------------------------
+
+DISTRICT_MONTHLY_TREND_SQL = f"""
+WITH m AS (SELECT district, date_trunc('month', date)::DATE AS month, count(*)::BIGINT AS reports
+           FROM ({Q.CLEAN_REPORTS_SQL}) GROUP BY ALL)
+SELECT district, month, reports,
+  lag(reports) OVER (PARTITION BY district ORDER BY month) AS previous_reports,
+  CASE WHEN lag(month) OVER (PARTITION BY district ORDER BY month) = month - INTERVAL 1 MONTH
+       THEN reports - lag(reports) OVER (PARTITION BY district ORDER BY month) END AS change
+FROM m
+"""
+
+
+def district_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean reports per district and month, with the previous reported month's count and the
+    change from the month just before (null when that month had no reports).
+
+    The window runs over each district's monthly counts, at most one row per month.
+    """
+    monthly = (clean_frame(spark, data_dir).groupBy("district", C.month_start("date").alias("month"))
+               .agg(F.count(F.lit(1)).alias("reports")))
+    w = Window.partitionBy("district").orderBy("month")
+    prev_month, prev = F.lag("month").over(w), F.lag("reports").over(w)
+    return monthly.select(
+        "district", "month", "reports", prev.alias("previous_reports"),
+        F.when(prev_month == F.add_months("month", -1), F.col("reports") - prev).alias("change"))

@@ -416,3 +416,29 @@ def latest_cache_values(spark: SparkSession, data_dir: str) -> DataFrame:
     series.cache_updates(aq_checked(spark, data_dir), rain_checked(spark, data_dir)).write.mode("append").parquet(log_path)
     log = spark.read.parquet(log_path)
     return _write_and_read(spark, series.upsert_latest(log), output_path(out, "cache_view"))
+
+
+# --- cell_rain_pm25_correlation ----------------------------------------------------------------
+
+CELL_RAIN_PM25_CORRELATION_SQL = f"""
+SELECT rounded_lat, rounded_lon, count(*)::BIGINT AS days,
+  CASE WHEN count(*) >= 3 AND var_pop(precipitation_mm) > 0 AND var_pop(pm2_5) > 0
+       THEN corr(precipitation_mm, pm2_5) END AS correlation
+FROM ({CELL_DAILY_WEATHER_SQL}) WHERE precipitation_mm IS NOT NULL AND pm2_5 IS NOT NULL
+GROUP BY ALL
+"""
+
+
+def cell_rain_pm25_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per grid cell, the correlation of daily rainfall and daily PM2.5 over days both logs cover.
+
+    ``days`` counts those days; the correlation is null with fewer than three days or when either
+    series is constant.
+    """
+    both = cell_daily_weather(spark, data_dir).filter(
+        F.col("precipitation_mm").isNotNull() & F.col("pm2_5").isNotNull())
+    agg = both.groupBy(*CELL).agg(
+        F.count(F.lit(1)).alias("days"), F.corr("precipitation_mm", "pm2_5").alias("r"),
+        F.var_pop("precipitation_mm").alias("vr"), F.var_pop("pm2_5").alias("vp"))
+    ok = (F.col("days") >= 3) & (F.col("vr") > 0) & (F.col("vp") > 0)
+    return agg.select(*CELL, "days", F.when(ok, F.col("r")).alias("correlation"))
