@@ -192,3 +192,12 @@ def parse_temporal(c: Column | str, fmt: str | None = None) -> Column:
 def parse_coords(coords: Column | str) -> tuple[Column, Column]:
     """``"lon,lat"`` text to ``(lat, long)`` doubles: item 1 and item 0; null when missing or not a number."""
     return coordinate_item(coords, 1), coordinate_item(coords, 0)
+
+
+def grid_key(rounded: Column | str, precision: int = config.GRID_PRECISION) -> Column:
+    """Integer key of a grid coordinate (13.82 -> 1382), for joins and shuffles.
+
+    Joining on integers avoids Spark's normalisation of floating-point join keys, which would
+    otherwise stop an aggregate's partitioning from being reused by the join that follows it.
+    """
+    return F.round(_col(rounded) * F.lit(10 ** precision)).try_cast("long")

@@ -25,6 +25,8 @@ from geoenrich.operators.sizing import broadcast_if_small
 
 CELL = ("rounded_lat", "rounded_lon")
 CELL_DAY = ("rounded_lat", "rounded_lon", "date")
+# Joins on (cell, day) use integer grid keys; the double cell columns are for output.
+GRID_DAY = ("grid_lat", "grid_lon", "date")
 # Week buckets of a holiday calendar are broadcast up to this many rows.
 MAX_BROADCAST_WEEKS = 200_000
 
@@ -76,23 +78,34 @@ def rain_observations(rain_log: DataFrame, precision: int = config.GRID_PRECISIO
         "date", "precipitation_mm")
 
 
+def with_grid_keys(df: DataFrame) -> DataFrame:
+    """Add the integer keys ``grid_lat, grid_lon`` of the ``rounded_lat, rounded_lon`` cell."""
+    if "grid_lat" in df.columns:
+        return df
+    return df.withColumns({"grid_lat": C.grid_key("rounded_lat"), "grid_lon": C.grid_key("rounded_lon")})
+
+
 def trailing_stats(obs: DataFrame, value: str = "precipitation_mm",
                    days: int = config.LOOKBACK_DAYS) -> DataFrame:
     """Per (cell, day): the observations dated in ``[day - days, day]`` as ``obs_rows, obs_total``.
 
     Each observation is copied to the ``days + 1`` days whose window holds it, then summed per
-    (cell, day) with a map-side partial aggregate. ``obs_total`` is an exact decimal sum.
+    (cell, day) with a map-side partial aggregate. ``obs_total`` is an exact decimal sum. The
+    cell is given by its integer keys ``grid_lat, grid_lon``.
     """
-    spread = obs.select(*CELL, F.explode(F.sequence(F.lit(0), F.lit(days))).alias("_k"),
-                        "date", C.exact_decimal(value).alias("_v"))
-    spread = spread.select(*CELL, F.date_add("date", F.col("_k")).alias("date"), "_v")
-    return (spread.groupBy(*CELL_DAY)
+    keyed = with_grid_keys(obs)
+    spread = keyed.select("grid_lat", "grid_lon", F.explode(F.sequence(F.lit(0), F.lit(days))).alias("_k"),
+                          "date", C.exact_decimal(value).alias("_v"))
+    spread = spread.select("grid_lat", "grid_lon", F.date_add("date", F.col("_k")).alias("date"), "_v")
+    return (spread.groupBy(*GRID_DAY)
             .agg(F.count(F.lit(1)).alias("obs_rows"), F.sum("_v").alias("obs_total")))
 
 
 def join_lookback(df: DataFrame, stats: DataFrame) -> DataFrame:
     """Left join of rows keyed by (cell, date) with :func:`trailing_stats`; unmatched rows get 0 rows."""
-    out = df.join(stats, list(CELL_DAY), "left")
+    out = with_grid_keys(df).join(stats, list(GRID_DAY), "left")
+    if "grid_lat" not in df.columns:
+        out = out.drop("grid_lat", "grid_lon")
     return out.withColumn("obs_rows", F.coalesce("obs_rows", F.lit(0)).cast("bigint"))
 
 
@@ -125,7 +138,9 @@ def enrich_with(clean: DataFrame, flags: DataFrame, stats: DataFrame, pm: DataFr
         # repeated copies, and the exchange hashes all nine columns, so no copy-heavy key lands
         # in one task.
         reports = collapse_duplicates(reports)
-    reports = flag_weeks(with_cell(reports), flags, first_day=first_day)
+    # The grid keys stay on the rows through both joins, so the second join reuses the
+    # partitioning of the first.
+    reports = with_grid_keys(flag_weeks(with_cell(reports), flags, first_day=first_day))
     reports = join_lookback(reports, stats)
     reports = reports.withColumn(
         "avg_precipitation_7days",
@@ -182,7 +197,9 @@ def join_same_day(df: DataFrame, obs: DataFrame, value: str = "pm2_5", how: str
 
     Every matching observation gives one output row; ``how="left"`` keeps unmatched rows.
     """
-    return df.join(obs.select(*CELL_DAY, value), list(CELL_DAY), how)
+    right = with_grid_keys(obs).select(*GRID_DAY, value)
+    out = with_grid_keys(df).join(right, list(GRID_DAY), how)
+    return out if "grid_lat" in df.columns else out.drop("grid_lat", "grid_lon")
 
 
 def fill_missing(df: DataFrame, defaults: dict[str, float]) -> DataFrame:

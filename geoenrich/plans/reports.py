@@ -9,7 +9,7 @@ from geoenrich import schemas
 from geoenrich.functions import columns as C
 from geoenrich.operators import cells as cell_ops
 from geoenrich.operators import labels as label_ops
-from geoenrich.operators.enrich import pm25_observations
+from geoenrich.operators.enrich import pm25_observations, with_grid_keys
 from geoenrich.plans import sql_fragments as Q
 from geoenrich.plans.features import clean_frame
 from geoenrich.sources.tables import read_table
@@ -196,10 +196,10 @@ WHERE NOT EXISTS (SELECT 1 FROM ({Q.PM25_CELLS_SQL}) p
 
 def reports_without_pm25(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct clean reports that the feature job drops for lack of a same-day cell PM2.5 row."""
-    reports = cell_ops.with_cell(clean_frame(spark, data_dir)).distinct()
-    keys = pm25_observations(read_table(spark, data_dir, "pm25_daily")).select(
-        "rounded_lat", "rounded_lon", "date").distinct()
-    missing = reports.join(keys, ["rounded_lat", "rounded_lon", "date"], "left_anti")
+    reports = with_grid_keys(cell_ops.with_cell(clean_frame(spark, data_dir).distinct()))
+    keys = with_grid_keys(pm25_observations(read_table(spark, data_dir, "pm25_daily"))).select(
+        "grid_lat", "grid_lon", "date").distinct()
+    missing = reports.join(keys, ["grid_lat", "grid_lon", "date"], "left_anti")
     reason = F.when(F.col("lat").isNull() | F.col("long").isNull(), "no_coordinates").otherwise("no_pm25_row")
     return missing.select(*CLEAN_COLS, reason.alias("reason"))
 

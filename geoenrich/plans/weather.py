@@ -124,16 +124,23 @@ LEFT JOIN p ON p.rounded_lat = c.rounded_lat AND p.rounded_lon = c.rounded_lon
 
 
 def weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each report cell, the number of days of rainfall and of PM2.5 history."""
-    cells = cell_ops.report_cells(clean_frame(spark, data_dir))
-    rain_days = (series.dedupe_rain_log(rain_log(spark, data_dir)).select(*CELL, "date").distinct()
-                 .groupBy(*CELL).agg(F.count(F.lit(1)).alias("rain_days")))
-    pm_days = (series.dedupe_pm25_log(pm25_log(spark, data_dir)).filter(F.col("pm2_5").isNotNull())
-               .select(*CELL, "date").distinct().groupBy(*CELL).agg(F.count(F.lit(1)).alias("pm25_days")))
-    out = cells.join(rain_days, CELL, "left").join(pm_days, CELL, "left")
-    return out.select(*CELL, "reports",
-                      F.coalesce("rain_days", F.lit(0)).cast("bigint").alias("rain_days"),
-                      F.coalesce("pm25_days", F.lit(0)).cast("bigint").alias("pm25_days"))
+    """For each report cell, the number of days of rainfall and of PM2.5 history.
+
+    Reports, distinct rain days and distinct PM2.5 days are tagged and unioned, then counted in a
+    single aggregate per cell: no join, and the report rows are reduced map-side.
+    """
+    null_date = F.lit(None).cast("date")
+    reports_part = cell_ops.located(clean_frame(spark, data_dir)).select(
+        *CELL, F.lit(1).alias("r"), null_date.alias("rain_date"), null_date.alias("pm_date"))
+    rain_part = (series.dedupe_rain_log(rain_log(spark, data_dir)).select(*CELL, "date").distinct()
+                 .select(*CELL, F.lit(0).alias("r"), F.col("date").alias("rain_date"), null_date.alias("pm_date")))
+    pm_part = (series.dedupe_pm25_log(pm25_log(spark, data_dir)).filter(F.col("pm2_5").isNotNull())
+               .select(*CELL, "date").distinct()
+               .select(*CELL, F.lit(0).alias("r"), null_date.alias("rain_date"), F.col("date").alias("pm_date")))
+    counted = reports_part.unionByName(rain_part).unionByName(pm_part).groupBy(*CELL).agg(
+        F.sum("r").cast("bigint").alias("reports"), F.count("rain_date").alias("rain_days"),
+        F.count("pm_date").alias("pm25_days"))
+    return counted.filter(F.col("reports") > 0)
 
 
 # --- cell_daily_weather ------------------------------------------------------------------------
@@ -150,13 +157,18 @@ FROM r FULL OUTER JOIN p
 
 
 def cell_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily panel per cell with the rainfall and the PM2.5 of each logged day side by side."""
+    """Daily panel per cell with the rainfall and the PM2.5 of each logged day side by side.
+
+    The distinct values of both logs are tagged and unioned, then averaged per (cell, day) in one
+    aggregate: a key seen in either log gets a row, with null for a log that lacks it.
+    """
     keys = [*CELL, "date"]
-    rain = (series.dedupe_rain_log(rain_log(spark, data_dir))
-            .groupBy(*keys).agg(F.avg("precipitation_mm").alias("precipitation_mm")))
-    pm = (series.dedupe_pm25_log(pm25_log(spark, data_dir))
-          .groupBy(*keys).agg(F.avg("pm2_5").alias("pm2_5")))
-    return rain.join(pm, keys, "full_outer").select(*keys, "precipitation_mm", "pm2_5")
+    rain = series.dedupe_rain_log(rain_log(spark, data_dir)).select(
+        *keys, F.col("precipitation_mm").alias("rain"), F.lit(None).cast("double").alias("pm"))
+    pm = series.dedupe_pm25_log(pm25_log(spark, data_dir)).select(
+        *keys, F.lit(None).cast("double").alias("rain"), F.col("pm2_5").alias("pm"))
+    return rain.unionByName(pm).groupBy(*keys).agg(
+        F.avg("rain").alias("precipitation_mm"), F.avg("pm").alias("pm2_5"))
 
 
 # --- log_value_conflicts -----------------------------------------------------------------------

@@ -29,7 +29,7 @@ def test_features_plan_has_no_python_and_no_nested_loops(spark, sf001):
     assert "Generate explode" in plan
 
 
-def test_features_shuffle_reports_once_without_broadcasts(spark, sf001):
+def test_features_shuffles_without_broadcasts(spark, sf001):
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
@@ -38,10 +38,14 @@ def test_features_shuffle_reports_once_without_broadcasts(spark, sf001):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
-    # The reports are exchanged once, on (cell, date); the collapse and the PM2.5 join reuse it.
-    report_exchanges = [line for line in executed.splitlines()
-                        if "Exchange hashpartitioning(rounded_lat" in line and "date" in line]
-    assert len(report_exchanges) <= 3
+    # One exchange per side on the integer (cell, day) keys: reports, rain stats, PM2.5. The
+    # second join reuses the reports' partitioning.
+    grid = [line for line in executed.splitlines() if "Exchange hashpartitioning(grid_lat" in line]
+    assert len(grid) == 3
+    # The collapse of identical reports exchanges on all nine clean columns, once.
+    collapse = [line for line in executed.splitlines()
+                if "Exchange hashpartitioning(" in line and "type_array" in line]
+    assert len(collapse) == 1
 
 
 def test_other_plans_have_no_python(spark, sf001):
