@@ -1,6 +1,6 @@
-"""DuckDB SQL fragments shared by the reference SQL of the jobs.
+"""DuckDB SQL fragments shared by the check SQL of the jobs.
 
-The reference SQL states what each job returns in plain relational terms (band joins, group-bys),
+The check SQL states what each job returns in plain relational terms (band joins, group-bys),
 independently of how the Spark jobs compute it. It runs over the input tables registered as
 views under their table names. Rounding is half-up on a value's shortest decimal form, and
 means that get rounded are computed on exact decimals, as the Spark jobs do.
