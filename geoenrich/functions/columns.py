@@ -79,10 +79,17 @@ def all_labels_allowed(labels: Column | str, vocabulary: Iterable[str] = config.
     return F.size(F.array_except(_col(labels), labels_literal(vocabulary))) == 0
 
 
+# A plain decimal number: optional sign, digits with an optional fraction, optional exponent.
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def to_number(text: Column) -> Column:
-    """Text to double, allowing surrounding spaces; null when not a finite-or-infinite number (NaN is null)."""
-    d = F.trim(text).try_cast("double")
-    return F.when(F.isnan(d), F.lit(None).cast("double")).otherwise(d)
+    """Text to double, allowing surrounding spaces; null unless the text is a plain decimal number.
+
+    Words such as ``NaN`` or ``Infinity`` and type suffixes such as ``1.5d`` are not numbers here.
+    """
+    t = F.trim(text)
+    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 
 def coordinate_item(coords: Column | str, index: int) -> Column:

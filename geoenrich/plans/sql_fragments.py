@@ -45,8 +45,9 @@ _DATE10 = ("CASE WHEN regexp_matches(substr(\"timestamp\", 1, 10), '^[0-9]{4}-[0
 
 
 def _coord(item: int) -> str:
-    v = f"TRY_CAST(trim(string_split(coords, ',')[{item + 1}]) AS DOUBLE)"
-    return f"(CASE WHEN isnan({v}) THEN NULL ELSE {v} END)"
+    t = f"trim(string_split(coords, ',')[{item + 1}])"
+    return (f"(CASE WHEN regexp_matches({t}, '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$') "
+            f"THEN TRY_CAST({t} AS DOUBLE) END)")
 
 
 # Raw rows with the derived date and label list, and the predicate of each stage.
