@@ -230,3 +230,36 @@ def district_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.select(
         "district", "month", "reports", prev.alias("previous_reports"),
         F.when(prev_month == F.add_months("month", -1), F.col("reports") - prev).alias("change"))
+
+
+# --- ticket_latest_state -----------------------------------------------------------------------
+
+TICKET_LATEST_STATE_SQL = """
+WITH v AS (SELECT ticket_id, state, count_reopen, last_activity, count(*) AS n
+           FROM issue_reports GROUP BY ALL)
+SELECT ticket_id,
+  arg_max(state, (coalesce(last_activity, ''), count_reopen, state)) AS state,
+  arg_max(count_reopen, (coalesce(last_activity, ''), count_reopen, state)) AS count_reopen,
+  arg_max(last_activity, (coalesce(last_activity, ''), count_reopen, state)) AS last_activity,
+  count(*)::BIGINT AS versions, sum(n)::BIGINT AS rows
+FROM v GROUP BY ticket_id
+"""
+
+
+def ticket_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest version of every ticket in the export, with how many versions and rows it had.
+
+    A ticket appears again when its status changes; its latest version has the greatest
+    ``last_activity`` (text in one fixed UTC format, so it orders by time; a missing value is
+    oldest), then the greater reopen count, then the state. Versions are counted first (which
+    also collapses verbatim copies map-side), then reduced per ticket.
+    """
+    raw = read_table(spark, data_dir, "issue_reports")
+    versions = raw.groupBy("ticket_id", "state", "count_reopen", "last_activity").agg(
+        F.count(F.lit(1)).alias("n"))
+    order = F.struct(F.coalesce("last_activity", F.lit("")), "count_reopen", "state")
+    latest = F.max_by(F.struct("state", "count_reopen", "last_activity"), order)
+    per_ticket = versions.groupBy("ticket_id").agg(
+        latest.alias("_l"), F.count(F.lit(1)).alias("versions"), F.sum("n").alias("rows"))
+    return per_ticket.select("ticket_id", "_l.state", "_l.count_reopen", "_l.last_activity",
+                             "versions", "rows")
