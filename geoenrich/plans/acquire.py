@@ -15,16 +15,6 @@ from geoenrich.plans.features import clean_frame
 from geoenrich.sources.fetch import Transport, fetch_payloads, http_transport
 from geoenrich.sources.storage import new_output_dir, output_path
 
-CELL = ["rounded_lat", "rounded_lon"]
-
-
-def cell_requests(cells: DataFrame, aq_url: str = config.AQ_SERVICE_URL,
-                  rain_url: str = config.RAIN_SERVICE_URL) -> DataFrame:
-    """Two requests per cell: ``rounded_lat, rounded_lon, service, url`` (service ``aq`` or ``rain``)."""
-    q = cell_ops.request_queries(cells)
-    aq = q.select(*CELL, F.lit("aq").alias("service"), F.concat(F.lit(aq_url + "?"), "aq_query").alias("url"))
-    rain = q.select(*CELL, F.lit("rain").alias("service"), F.concat(F.lit(rain_url + "?"), "rain_query").alias("url"))
-    return aq.unionByName(rain)
 
 
 def fetch_cell_series(spark: SparkSession, data_dir: str, transport: Transport | None = None,
@@ -35,7 +25,7 @@ def fetch_cell_series(spark: SparkSession, data_dir: str, transport: Transport |
     back so that later actions never fetch again.
     """
     cells = cell_ops.distinct_cells(clean_frame(spark, data_dir))
-    fetched = fetch_payloads(cell_requests(cells), "url", transport or http_transport(), partitions)
+    fetched = fetch_payloads(cell_ops.cell_requests(cells), "url", transport or http_transport(), partitions)
     out = output_path(new_output_dir(spark, "fetch_cell_series"), "responses")
     fetched.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)

@@ -18,7 +18,7 @@ from geoenrich.operators.sizing import broadcast_if_small
 from geoenrich.plans import sql_fragments as Q
 from geoenrich.sources.storage import new_output_dir, output_path
 from geoenrich.sources.tables import read_table, stream_table
-from geoenrich.sources.topic import write_cell_messages
+from geoenrich.sources.topic import folder_messages
 from geoenrich.streaming.sinks import read_log, run_to_end, start_batches, write_batch
 
 
@@ -56,6 +56,11 @@ def current_label_counts(spark: SparkSession, out: str) -> DataFrame:
     return log.groupBy("date", "label").agg(F.max_by("reports", "batch_id").alias("reports"))
 
 
+# Offsets of messages published by a stream: the batch id in the high bits, a per-batch
+# increasing id below them.
+BATCH_OFFSET_BITS = 42
+
+
 def new_cells_stream(raw: DataFrame, out: str, topic_path: str | None = None,
                      available_now: bool = True) -> StreamingQuery:
     """Publish each grid cell to the cell topic the first time a clean report in it arrives.
@@ -68,14 +73,17 @@ def new_cells_stream(raw: DataFrame, out: str, topic_path: str | None = None,
     topic = topic_path or output_path(out, "cell_topic")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_cell_messages(cell_ops.cell_messages(batch), output_path(topic, f"batch_id={batch_id}"))
+        # Offsets are derived from the batch id, so a replayed batch rewrites the same messages.
+        path = output_path(topic, f"batch_id={batch_id}")
+        batch_msgs = cell_ops.cell_messages(batch)
+        folder_messages(batch_msgs, batch_id << BATCH_OFFSET_BITS).write.mode("overwrite").parquet(path)
 
     return start_batches(cells, publish, output_path(out, "checkpoint"), available_now)
 
 
 def published_cells(spark: SparkSession, topic: str) -> DataFrame:
     lat, lon, _ = messages.decode_cell(F.col("value"))
-    return read_log(spark, topic, "key binary, value binary").select(lat.alias("lat"), lon.alias("lon"))
+    return read_log(spark, topic, schemas.CELL_MESSAGES).select(lat.alias("lat"), lon.alias("lon"))
 
 
 def build_features_stream(raw: DataFrame, holidays: DataFrame, rain: DataFrame, pm25: DataFrame,
