@@ -27,7 +27,7 @@ def fetch_cell_series(spark: SparkSession, data_dir: str, transport: Transport |
     cells = cell_ops.distinct_cells(clean_frame(spark, data_dir))
     fetched = fetch_payloads(cell_ops.cell_requests(cells), "url", transport or http_transport(), partitions)
     out = output_path(new_output_dir(spark, "fetch_cell_series"), "responses")
-    fetched.write.mode("overwrite").parquet(out)
+    fetched.write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -43,5 +43,5 @@ def fetch_holiday_pages(spark: SparkSession, data_dir: str, transport: Transport
     """Fetch one holiday page per year 2021 to 2025, keeping status and body, written once."""
     fetched = fetch_payloads(holiday_page_requests(spark), "url", transport or http_transport(), 5)
     out = output_path(new_output_dir(spark, "fetch_holiday_pages"), "pages")
-    fetched.write.mode("overwrite").parquet(out)
+    fetched.write.parquet(out)
     return spark.read.parquet(out)

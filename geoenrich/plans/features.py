@@ -41,7 +41,7 @@ def features_frame(spark: SparkSession, data_dir: str, with_indicators: bool = F
 
 
 def _write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -93,7 +93,7 @@ def quarantine_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean table and, beside it, every rejected report with the first rule it fails."""
     raw = load_reports(spark, data_dir)
     out = new_output_dir(spark, "quarantine_reports")
-    cleaning.clean_reports(raw).write.mode("overwrite").parquet(output_path(out, "clean_reports"))
+    cleaning.clean_reports(raw).write.parquet(output_path(out, "clean_reports"))
     return _write_and_read(spark, cleaning.quarantine(raw), output_path(out, "quarantine"))
 
 
@@ -117,7 +117,7 @@ def enrich_clean_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two stages: write the clean table, read it back with its declared schema, enrich, write."""
     out = new_output_dir(spark, "enrich_clean_reports")
     clean_path = output_path(out, "clean_reports")
-    clean_frame(spark, data_dir).write.mode("overwrite").parquet(clean_path)
+    clean_frame(spark, data_dir).write.parquet(clean_path)
     clean = spark.read.schema(schemas.CLEAN_REPORTS).parquet(clean_path)
     holidays, rain, pm25 = load_side_tables(spark, data_dir)
     feats = enrich.enrich(clean, holidays, rain, pm25)
@@ -153,7 +153,8 @@ FEATURES_TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in s
 def export_features_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the feature table as headered CSV (arrays as ``[a, b]``) and return it read back as text."""
     out = output_path(new_output_dir(spark, "export_features_csv"), "features_csv")
-    export_csv(features_frame(spark, data_dir), out)
+    # The folder is new to this run; overwriting it replaces only what this job writes there.
+    export_csv(features_frame(spark, data_dir), out, mode="overwrite")
     return scan_csv(spark, out, FEATURES_TEXT_SCHEMA)
 
 

@@ -18,7 +18,7 @@ CELL = ["rounded_lat", "rounded_lon"]
 
 
 def _write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -360,7 +360,7 @@ def backfill_pm25(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = aq_checked(spark, data_dir).drop("body").persist()
     try:
         (checked.filter(F.col("reason").isNotNull()).select("response_id", "msg_offset", "status", "reason")
-         .write.mode("overwrite").parquet(output_path(out, "rejects")))
+         .write.parquet(output_path(out, "rejects")))
         daily = series.daily_means(latest_hourly(checked), CELL)
         return _write_and_read(spark, daily.select(*CELL, "date", "pm2_5"), output_path(out, "pm25_daily"))
     finally:
@@ -385,11 +385,11 @@ def backfill_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = series.with_response_cell(rain_checked(spark, data_dir)).drop("body").persist()
     try:
         (checked.filter(F.col("reason").isNotNull()).select("response_id", "msg_offset", "status", "reason")
-         .write.mode("overwrite").parquet(output_path(out, "rejects")))
+         .write.parquet(output_path(out, "rejects")))
         latest = series.latest_per_key(checked.filter(F.col("reason").isNull()), CELL, ["readings"])
         entries = series.explode_daily_map(latest, [*CELL, "response_id"])
         (entries.withColumn("reason", series.reading_reason()).filter(F.col("reason").isNotNull())
-         .write.mode("overwrite").parquet(output_path(out, "reading_rejects")))
+         .write.parquet(output_path(out, "reading_rejects")))
         kept = series.kept_readings(entries, CELL)
         return _write_and_read(spark, kept, output_path(out, "rain_daily"))
     finally:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -52,3 +52,24 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
 def output_path(base: str, *parts: str) -> str:
     """Path of a table inside a job's output folder."""
     return _join(base, *parts)
+
+
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` finished: its ``_SUCCESS`` marker exists."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(output_path(path, "_SUCCESS"))
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(marker))
+
+
+def write_once(df: DataFrame, path: str) -> bool:
+    """Write ``df`` as Parquet to ``path`` unless a finished write is already there.
+
+    Returns whether it wrote. A write that failed midway left only Spark's hidden temporary
+    files, which readers ignore, so the retry appends its files beside them; nothing is deleted.
+    Use it where a step may run again with the same input (a replayed stream batch).
+    """
+    if is_committed(df.sparkSession, path):
+        return False
+    df.write.mode("append").parquet(path)
+    return True

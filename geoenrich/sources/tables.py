@@ -60,12 +60,16 @@ def stringify_arrays(df: DataFrame) -> DataFrame:
     })
 
 
-def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Overwrite ``path`` with headered CSV (one header per file); arrays become ``[a, b]`` text."""
+def export_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> None:
+    """Write headered CSV (one header per file) to ``path``; arrays become ``[a, b]`` text.
+
+    By default the write fails if ``path`` exists; pass ``mode="overwrite"`` only for a folder the
+    caller made for this output.
+    """
     out = stringify_arrays(df)
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    out.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def append_csv(df: DataFrame, path: str) -> None:
@@ -73,7 +77,8 @@ def append_csv(df: DataFrame, path: str) -> None:
     stringify_arrays(df).write.mode("append").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write Parquet to ``path``; by default the write fails if ``path`` exists."""
     df.write.mode(mode).parquet(path)
 
 

@@ -16,7 +16,7 @@ from geoenrich.operators import cells as cell_ops
 from geoenrich.operators import cleaning, enrich, messages
 from geoenrich.operators.sizing import broadcast_if_small
 from geoenrich.plans import sql_fragments as Q
-from geoenrich.sources.storage import new_output_dir, output_path
+from geoenrich.sources.storage import new_output_dir, output_path, write_once
 from geoenrich.sources.tables import read_table, stream_table
 from geoenrich.sources.topic import folder_messages
 from geoenrich.streaming.sinks import read_log, run_to_end, start_batches, write_batch
@@ -75,8 +75,7 @@ def new_cells_stream(raw: DataFrame, out: str, topic_path: str | None = None,
     def publish(batch: DataFrame, batch_id: int) -> None:
         # Offsets are derived from the batch id, so a replayed batch rewrites the same messages.
         path = output_path(topic, f"batch_id={batch_id}")
-        batch_msgs = cell_ops.cell_messages(batch)
-        folder_messages(batch_msgs, batch_id << BATCH_OFFSET_BITS).write.mode("overwrite").parquet(path)
+        write_once(folder_messages(cell_ops.cell_messages(batch), batch_id << BATCH_OFFSET_BITS), path)
 
     return start_batches(cells, publish, output_path(out, "checkpoint"), available_now)
 
@@ -100,8 +99,9 @@ def build_features_stream(raw: DataFrame, holidays: DataFrame, rain: DataFrame,
     flags, stats, pm = enrich.side_inputs(holidays, rain, pm25)
     prepared = []
     for name, df in (("week_flags", flags), ("rain_stats", stats), ("pm25", pm)):
+        # Written once per output folder: a restarted stream keeps enriching against the same tables.
         path = output_path(out, "side", name)
-        df.write.mode("overwrite").parquet(path)
+        write_once(df, path)
         prepared.append(spark.read.schema(df.schema).parquet(path))
     flags, stats, pm = prepared
     flags = broadcast_if_small(flags, enrich.MAX_BROADCAST_WEEKS)
