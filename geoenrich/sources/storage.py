@@ -73,3 +73,15 @@ def write_once(df: DataFrame, path: str) -> bool:
         return False
     df.write.mode("append").parquet(path)
     return True
+
+
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of the ``column=value`` sub-folders directly under ``path`` (empty if it is missing)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    prefix = f"{column}="
+    names = [st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()]
+    return [n[len(prefix):] for n in names if n.startswith(prefix)]

@@ -150,7 +150,7 @@ def stream_build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.select(*schemas.FEATURE_COLUMNS)
 
 
-# --- check SQL of the final results - ----------------------------------------------------------
+# --- check SQL of the final results ------------------------------------------------------------
 
 STREAM_CLEAN_REPORTS_SQL = Q.CLEAN_REPORTS_SQL
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
+from geoenrich.operators import series
 from geoenrich.sources.storage import is_committed, write_once
+from geoenrich.streaming import consumers
 from geoenrich.streaming.sinks import read_log, write_batch
 
 
@@ -31,3 +34,25 @@ def test_replayed_batches_read_once(spark):
 def test_empty_log_reads_empty(spark):
     base = os.path.join(tempfile.mkdtemp(prefix="sinks-"), "none")
     assert read_log(spark, base, "k int").count() == 0
+
+
+def test_cache_snapshots_keep_the_view(spark):
+    out = tempfile.mkdtemp(prefix="cache-")
+    t0 = dt.datetime(2025, 1, 1)
+    schema = "key string, value double, fetched_at timestamp, response_id bigint"
+    batches = [
+        [("a", 1.0, t0, 1), ("b", 2.0, t0, 1)],
+        [("a", 3.0, t0 + dt.timedelta(hours=1), 2)],
+        [("b", 9.0, t0 - dt.timedelta(hours=1), 3)],   # older fetch arriving late: loses
+        [("c", 4.0, t0, 4), ("a", 5.0, t0 + dt.timedelta(hours=1), 5)],
+    ]
+    everything = []
+    for i, rows in enumerate(batches):
+        write_batch(spark.createDataFrame(rows, schema), os.path.join(out, "cache_log"), i)
+        everything += rows
+        if i in (1, 2):
+            consumers.compact_cache(spark, out, i)
+    got = sorted(tuple(r) for r in consumers.cache_view(spark, out).collect())
+    want = sorted(tuple(r) for r in series.upsert_latest(spark.createDataFrame(everything, schema)).collect())
+    assert got == want == [("a", 5.0), ("b", 2.0), ("c", 4.0)]
+    assert not consumers.compact_cache(spark, out, 2)
