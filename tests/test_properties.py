@@ -9,7 +9,8 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from geoenrich.functions import columns as C
-from geoenrich.operators import enrich
+from geoenrich.operators import cells as cell_ops
+from geoenrich.operators import enrich, messages
 
 BASE = dt.date(2024, 1, 1)
 cells = st.sampled_from([(13.7, 100.6), (13.82, 100.53), (0.0, 0.0)])
@@ -53,3 +54,36 @@ def test_trailing_stats_do_not_depend_on_partitioning(spark, observations):
     a = enrich.trailing_stats(spark.createDataFrame(rows, schema).repartition(1)).collect()
     b = enrich.trailing_stats(spark.createDataFrame(rows, schema).repartition(7)).collect()
     assert sorted(a) == sorted(b)
+
+
+coords = st.floats(min_value=-180, max_value=180, allow_nan=False, allow_infinity=False)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(cells=st.lists(st.tuples(coords, coords), min_size=1, max_size=30))
+def test_decoding_a_published_cell_gives_it_back(spark, cells):
+    grid = spark.createDataFrame(cells, "lat double, lon double").select(
+        C.snap_to_grid("lat").alias("rounded_lat"), C.snap_to_grid("lon").alias("rounded_lon"))
+    msgs = cell_ops.cell_messages(grid)
+    lat, lon, reason = messages.decode_cell(msgs["value"])
+    back = msgs.select("lat", "lon", lat.alias("lat2"), lon.alias("lon2"), reason.alias("reason")).collect()
+    assert all(r.reason is None and (r.lat, r.lon) == (r.lat2, r.lon2) for r in back)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(days=st.lists(st.integers(0, 400), min_size=1, max_size=40),
+       holidays=st.lists(st.integers(0, 400), max_size=10))
+def test_holiday_flag_keeps_rows_and_matches_week(spark, days, holidays):
+    rows = spark.createDataFrame([(i, BASE + dt.timedelta(days=d)) for i, d in enumerate(days)], "id int, date date")
+    cal = spark.createDataFrame([((BASE + dt.timedelta(days=h)).isoformat(), "h") for h in holidays] +
+                                [((BASE + dt.timedelta(days=h)).isoformat(), "again") for h in holidays],
+                                "holiday_date string, holiday_name string")
+    flagged = {r.id: r.holiday_this_week for r in enrich.flag_calendar_week(rows, cal).collect()}
+    assert len(flagged) == len(days)
+
+    def week(d):  # Monday of the Sunday-to-Saturday week holding d
+        day = BASE + dt.timedelta(days=d)
+        return day + dt.timedelta(days=1) - dt.timedelta(days=(day + dt.timedelta(days=1)).weekday())
+
+    hweeks = {week(h) for h in holidays}
+    assert flagged == {i: week(d) in hweeks for i, d in enumerate(days)}
