@@ -25,7 +25,13 @@ def shared_dir(spark: SparkSession) -> str:
     When it is unset and Spark runs in local mode (tests, a laptop), a fresh local folder is
     created and registered as the checkpoint folder. On a cluster the setting is required.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a remote (Spark Connect) session has no SparkContext; use its setting
+        base = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+        if not base:
+            raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder that every executor can reach")
+        return base.rstrip("/")
     base = sc.getCheckpointDir() or spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if base:
         if sc.getCheckpointDir() is None:
