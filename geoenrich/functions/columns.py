@@ -208,3 +208,14 @@ def grid_key(rounded: Column | str, precision: int = config.GRID_PRECISION) -> C
     otherwise stop an aggregate's partitioning from being reused by the join that follows it.
     """
     return F.round(_col(rounded) * F.lit(10 ** precision)).try_cast("long")
+
+
+def parse_label_list(text: Column | str) -> Column:
+    """``[a, b]`` text written for an array of labels back to the array (``[]`` gives an empty array).
+
+    Labels must not themselves hold ``", "``, which holds for the label vocabulary.
+    """
+    t = _col(text)
+    inner = F.regexp_replace(t, r"^\[|\]$", "")
+    return F.when(t.isNull(), F.lit(None)).when(inner == "", F.array().cast("array<string>")) \
+        .otherwise(F.split(inner, ", "))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geoenrich import schemas
+from geoenrich.functions import columns as C
 from geoenrich.operators import cleaning, enrich
 from geoenrich.plans import sql_fragments as Q
 from geoenrich.sources.storage import new_output_dir, output_path
@@ -113,12 +114,22 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
 ENRICH_CLEAN_REPORTS_SQL = Q.FEATURES_SQL
 
 
-def enrich_clean_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two stages: write the clean table, read it back with its declared schema, enrich, write."""
+def enrich_clean_reports(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Two stages: write the clean table, read it back with its declared schema, enrich, write.
+
+    ``fmt="csv"`` passes the clean table through headered CSV, with labels written as ``[a, b]``
+    and parsed back; the result is the same as through Parquet.
+    """
     out = new_output_dir(spark, "enrich_clean_reports")
     clean_path = output_path(out, "clean_reports")
-    clean_frame(spark, data_dir).write.parquet(clean_path)
-    clean = spark.read.schema(schemas.CLEAN_REPORTS).parquet(clean_path)
+    if fmt == "csv":
+        export_csv(clean_frame(spark, data_dir), clean_path)
+        text = T.StructType([f if f.name != "type_array" else T.StructField("type_array", T.StringType())
+                             for f in schemas.CLEAN_REPORTS.fields])
+        clean = scan_csv(spark, clean_path, text).withColumn("type_array", C.parse_label_list("type_array"))
+    else:
+        clean_frame(spark, data_dir).write.parquet(clean_path)
+        clean = spark.read.schema(schemas.CLEAN_REPORTS).parquet(clean_path)
     holidays, rain, pm25 = load_side_tables(spark, data_dir)
     feats = enrich.enrich(clean, holidays, rain, pm25)
     return _write_and_read(spark, feats, output_path(out, "features"))

@@ -6,6 +6,8 @@ import os
 import tempfile
 
 from geoenrich import schemas
+from geoenrich.functions import columns as C
+from geoenrich.plans import features
 from geoenrich.sources import tables
 
 # Made-up area names for the test, chosen to be awkward in CSV.
@@ -32,3 +34,17 @@ def test_append_keeps_earlier_batches(spark):
     tables.append_csv(df, out)
     tables.append_csv(df, out)
     assert tables.scan_csv(spark, out, "k int, v string").count() == 2
+
+
+def test_two_stage_features_through_csv_equal_parquet(spark, sf001, odd_dir):
+    for data_dir in (sf001, odd_dir):
+        via_csv = features.enrich_clean_reports(spark, data_dir, fmt="csv")
+        via_parquet = features.enrich_clean_reports(spark, data_dir)
+        a = sorted(tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in via_csv.collect())
+        b = sorted(tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in via_parquet.collect())
+        assert a == b and len(a) > 0
+
+
+def test_parse_label_list(spark):
+    df = spark.createDataFrame([("[ถนน, ทางเท้า]",), ("[PM2.5]",), ("[]",), (None,)], "t string")
+    assert [r[0] for r in df.select(C.parse_label_list("t")).collect()] == [["ถนน", "ทางเท้า"], ["PM2.5"], [], None]
