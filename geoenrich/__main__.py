@@ -1,7 +1,8 @@
 """Run one job from the command line and write its result as Parquet.
 
-    spark-submit --py-files geoenrich.zip -m geoenrich build_features --data-dir s3://bucket/input --out s3://bucket/features
     python -m geoenrich build_features --data-dir /data/input --out /data/features
+    spark-submit --py-files geoenrich.zip geoenrich/__main__.py build_features \
+        --data-dir hdfs:///data/input --out hdfs:///data/features
 
 The Spark session comes from the environment (``spark-submit`` settings, or local mode).
 """
