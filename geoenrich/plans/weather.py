@@ -213,14 +213,20 @@ GROUP BY ALL
 
 def _lookback(keys: DataFrame, rain: DataFrame, days: int = config.LOOKBACK_DAYS) -> DataFrame:
     stats = enrich.trailing_stats(enrich.rain_observations(rain), days=days)
-    out = enrich.join_lookback(keys, stats)
+    out = enrich.join_lookback(keys, stats).drop("grid_lat", "grid_lon")
     mean = F.when(F.col("obs_rows") > 0, (F.col("obs_total") / F.col("obs_rows").cast("decimal(20,0)")).cast("double"))
     return out.select(*CELL, "date", F.col("obs_rows").alias("rain_rows"), mean.alias("avg_precipitation"))
 
 
 def report_rain_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trailing 8-day rainfall mean for every cell and date that has clean reports."""
-    keys = cell_ops.located(clean_frame(spark, data_dir)).select(*CELL, "date").distinct()
+    """Trailing 8-day rainfall mean for every cell and date that has clean reports.
+
+    The distinct (cell, day) keys are formed on the integer grid keys (the cell's coordinates are
+    a function of them), so the lookback join reuses that partitioning.
+    """
+    located = enrich.with_grid_keys(cell_ops.located(clean_frame(spark, data_dir)))
+    keys = located.groupBy("grid_lat", "grid_lon", "date").agg(
+        F.min("rounded_lat").alias("rounded_lat"), F.min("rounded_lon").alias("rounded_lon"))
     return _lookback(keys, rain_log(spark, data_dir))
 
 
