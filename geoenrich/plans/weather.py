@@ -427,13 +427,12 @@ LATEST_CACHE_VALUES_SQL = Q.CACHE_VALUES_SQL
 def latest_cache_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed latest-value view of every cached daily measure; the latest fetch wins.
 
-    The cache writes are appended to a log and the view is the latest value per key over it.
+    The cache writes of all valid responses are resolved per key (greatest ``fetched_at``, then
+    ``response_id``) and the view is written once; running again gives the same view.
     """
     out = new_output_dir(spark, "latest_cache_values")
-    log_path = output_path(out, "cache_log")
-    series.cache_updates(aq_checked(spark, data_dir), rain_checked(spark, data_dir)).write.mode("append").parquet(log_path)
-    log = spark.read.parquet(log_path)
-    return _write_and_read(spark, series.upsert_latest(log), output_path(out, "cache_view"))
+    updates = series.cache_updates(aq_checked(spark, data_dir), rain_checked(spark, data_dir))
+    return _write_and_read(spark, series.upsert_latest(updates), output_path(out, "cache_view"))
 
 
 # --- cell_rain_pm25_correlation ----------------------------------------------------------------
