@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -83,3 +84,15 @@ def top_labels(counts: DataFrame, by: str, n: int = 3, count_col: str = "reports
     return (counts.withColumn("label_rank", F.row_number().over(w).cast("int"))
             .filter(F.col("label_rank") <= n)
             .select(by, "label_rank", "label", count_col))
+
+
+def multi_hot_fitted(df: DataFrame, col: str = "type_array", out: str = "label_vector",
+                     min_df: float = 1.0) -> tuple[DataFrame, list[str]]:
+    """Binary label vector over a vocabulary fitted from the data, most frequent label first.
+
+    Uses Spark ML's ``CountVectorizer(binary=True)``: fitting counts labels in a distributed
+    pass and only the vocabulary reaches the driver. Returns ``(rows with out, vocabulary)``;
+    ``out`` is a sparse vector.
+    """
+    model = CountVectorizer(inputCol=col, outputCol=out, binary=True, minDF=min_df).fit(df)
+    return model.transform(df), list(model.vocabulary)

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from geoenrich.functions import columns as C
-from geoenrich.operators import cleaning, enrich, series
+from geoenrich.operators import cleaning, enrich, labels, series
 
 D = dt.date
 
@@ -76,3 +76,13 @@ def test_sentinel_split_union(spark):
     assert (good.count(), bad.count()) == (3, 1)
     assert series.union_series(df, df, df).count() == 12
     assert df.filter(F.col("precipitation_mm") < 0).count() == 2
+
+
+def test_multi_hot_fitted(spark):
+    df = spark.createDataFrame([(["a", "b", "a"],), (["a"],), (["c"],), ([],)], "type_array array<string>")
+    rows, vocab = labels.multi_hot_fitted(df)
+    assert vocab[0] == "a" and set(vocab) == {"a", "b", "c"}
+    for r in rows.collect():
+        hot = {vocab[i] for i in r.label_vector.indices}
+        assert hot == set(r.type_array)
+        assert set(r.label_vector.values) <= {1.0}
