@@ -1,0 +1 @@
+"""DataFrame transformations: cleaning, enrichment, weather payloads and logs, HTML tables, labels, models."""

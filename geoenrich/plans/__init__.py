@@ -1,0 +1 @@
+"""Whole jobs over a folder of input tables; each takes ``(spark, data_dir)`` and returns a DataFrame."""

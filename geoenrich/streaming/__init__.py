@@ -1,0 +1 @@
+"""Structured Streaming jobs: the weather consumers, the cache view and the report streams."""
