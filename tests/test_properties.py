@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from geoenrich.functions import columns as C
 from geoenrich.operators import cells as cell_ops
 from geoenrich.operators import enrich, messages
+from geoenrich.plans import features
 
 BASE = dt.date(2024, 1, 1)
 cells = st.sampled_from([(13.7, 100.6), (13.82, 100.53), (0.0, 0.0)])
@@ -87,3 +88,17 @@ def test_holiday_flag_keeps_rows_and_matches_week(spark, days, holidays):
 
     hweeks = {week(h) for h in holidays}
     assert flagged == {i: week(d) in hweeks for i, d in enumerate(days)}
+
+
+def test_features_do_not_depend_on_shuffle_partitions(spark, data_root):
+    small = f"{data_root}/sf0.001"
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            rows = features.features_frame(spark, small).collect()
+            results.append(sorted(tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in rows))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert results[0] == results[1] and results[0]
