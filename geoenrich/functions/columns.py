@@ -87,9 +87,10 @@ def to_number(text: Column) -> Column:
     """Text to double, allowing surrounding spaces; null unless the text is a plain decimal number.
 
     Words such as ``NaN`` or ``Infinity`` and type suffixes such as ``1.5d`` are not numbers here.
+    Negative zero becomes zero, so equal values compare equal in every grouping and state key.
     """
     t = F.trim(text)
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double") + F.lit(0.0))
 
 
 def coordinate_item(coords: Column | str, index: int) -> Column:
