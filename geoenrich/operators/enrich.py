@@ -24,7 +24,6 @@ from geoenrich.functions import columns as C
 from geoenrich.operators.sizing import broadcast_if_small
 
 CELL = ("rounded_lat", "rounded_lon")
-CELL_DAY = ("rounded_lat", "rounded_lon", "date")
 # Joins on (cell, day) use integer grid keys; the double cell columns are for output.
 GRID_DAY = ("grid_lat", "grid_lon", "date")
 # Week buckets of a holiday calendar are broadcast up to this many rows.
