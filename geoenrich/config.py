@@ -64,3 +64,6 @@ CELL_TOPIC = "coordinates-topic"
 AQ_SERVICE_URL = "https://air-quality-api.open-meteo.com/v1/air-quality"
 RAIN_SERVICE_URL = "https://power.larc.nasa.gov/api/temporal/daily/point"
 HOLIDAY_PAGE_URL = "https://www.officeholidays.com/countries/thailand/bangkok"
+
+# Status text of a finished ticket in the report export.
+FINISHED_STATE = "เสร็จสิ้น"

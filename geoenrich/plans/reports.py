@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from geoenrich import schemas
+from geoenrich import config, schemas
 from geoenrich.functions import columns as C
 from geoenrich.operators import cells as cell_ops
 from geoenrich.operators import labels as label_ops
@@ -263,3 +263,51 @@ def ticket_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
         latest.alias("_l"), F.count(F.lit(1)).alias("versions"), F.sum("n").alias("rows"))
     return per_ticket.select("ticket_id", "_l.state", "_l.count_reopen", "_l.last_activity",
                              "versions", "rows")
+
+
+# --- district_resolution_days ------------------------------------------------------------------
+
+DISTRICT_RESOLUTION_DAYS_SQL = f"""
+WITH v AS (
+  SELECT ticket_id, arg_max((district, "timestamp", last_activity, state),
+                            (coalesce(last_activity, ''), count_reopen, state,
+                             district IS NOT NULL, coalesce(district, ''),
+                             "timestamp" IS NOT NULL, coalesce("timestamp", ''))) AS w
+  FROM issue_reports GROUP BY ticket_id
+),
+d AS (
+  SELECT w[1] AS district, w[4] AS state,
+    CASE WHEN regexp_matches(substr(w[2], 1, 10), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
+         THEN try_strptime(substr(w[2], 1, 10), '%Y-%m-%d')::DATE END AS created,
+    CASE WHEN regexp_matches(substr(w[3], 1, 10), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
+         THEN try_strptime(substr(w[3], 1, 10), '%Y-%m-%d')::DATE END AS closed
+  FROM v
+)
+SELECT district, count(*)::BIGINT AS tickets, avg(closed - created) AS mean_days,
+  max(closed - created)::INT AS max_days
+FROM d WHERE state = '{config.FINISHED_STATE}' AND closed >= created
+GROUP BY district
+"""
+
+
+def district_resolution_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from a ticket's creation to its last status change, for finished tickets, per district.
+
+    Each ticket counts once, by its latest version (as in :func:`ticket_latest_state`, with the
+    district and creation text as further tie-breaks so the choice is always the same); days are
+    counted between the dates of the two timestamps' texts, so no time-zone guess is needed.
+    Tickets with an unreadable date, or closing before they open, are left out.
+    """
+    raw = read_table(spark, data_dir, "issue_reports")
+    order = F.struct(F.coalesce("last_activity", F.lit("")), "count_reopen", "state",
+                     F.col("district").isNotNull(), F.coalesce("district", F.lit("")),
+                     F.col("timestamp").isNotNull(), F.coalesce("timestamp", F.lit("")))
+    latest = raw.groupBy("ticket_id").agg(
+        F.max_by(F.struct("district", "timestamp", "last_activity", "state"), order).alias("_l"))
+    days = latest.select(
+        F.col("_l.district").alias("district"), F.col("_l.state").alias("state"),
+        F.datediff(C.date_prefix("_l.last_activity"), C.date_prefix("_l.timestamp")).alias("days"))
+    done = days.filter((F.col("state") == config.FINISHED_STATE) & (F.col("days") >= 0))
+    return done.groupBy("district").agg(
+        F.count(F.lit(1)).alias("tickets"), F.avg("days").alias("mean_days"),
+        F.max("days").cast("int").alias("max_days"))
