@@ -311,3 +311,33 @@ def district_resolution_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return done.groupBy("district").agg(
         F.count(F.lit(1)).alias("tickets"), F.avg("days").alias("mean_days"),
         F.max("days").cast("int").alias("max_days"))
+
+
+# --- label_trend_by_quarter --------------------------------------------------------------------
+
+LABEL_TREND_BY_QUARTER_SQL = f"""
+WITH q AS (
+  SELECT label, date_trunc('quarter', date)::DATE AS quarter, count(*)::BIGINT AS reports
+  FROM (SELECT date, unnest(list_distinct(type_array)) AS label FROM ({Q.CLEAN_REPORTS_SQL}))
+  GROUP BY ALL
+)
+SELECT label, quarter, reports,
+  CASE WHEN lag(quarter) OVER (PARTITION BY label ORDER BY quarter) = quarter - INTERVAL 3 MONTH
+       THEN reports - lag(reports) OVER (PARTITION BY label ORDER BY quarter) END AS change
+FROM q
+"""
+
+
+def label_trend_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean reports per label and calendar quarter, with the change from the quarter just before
+    (null when that quarter had none). A row counts once per distinct label.
+
+    Counts are pre-aggregated per label set; the window runs over each label's quarters.
+    """
+    clean = clean_frame(spark, data_dir).withColumn("quarter", F.trunc("date", "quarter"))
+    counts = label_ops.label_counts(clean, ["quarter"])
+    w = Window.partitionBy("label").orderBy("quarter")
+    prev_q, prev = F.lag("quarter").over(w), F.lag("reports").over(w)
+    return counts.select(
+        "label", "quarter", "reports",
+        F.when(prev_q == F.add_months("quarter", -3), F.col("reports") - prev).alias("change"))
