@@ -39,7 +39,7 @@ JOBS = {
         "holiday_table_rows", "holiday_calendar", "holiday_week_buckets")},
     **{name: getattr(feature_stats, name) for name in (
         "label_weather_profile", "holiday_label_share", "feature_fill_rates", "cell_week_features",
-        "approx_pm25_quantiles", "publish_cells")},
+        "approx_pm25_quantiles", "publish_cells", "cell_holiday_lift")},
     **{name: getattr(models, name) for name in ("train_label_model", "report_hotspot_clusters")},
     **{name: getattr(acquire, name) for name in ("fetch_cell_series", "fetch_holiday_pages")},
     **{name: getattr(stream_reports, name) for name in (

@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from geoenrich.functions import columns as C
 from geoenrich.operators import cells as cell_ops
+from geoenrich.operators import enrich
 from geoenrich.operators import labels as label_ops
 from geoenrich.operators import messages
 from geoenrich.plans import sql_fragments as Q
 from geoenrich.plans.features import clean_frame, features_frame
 from geoenrich.sources.storage import new_output_dir, output_path
+from geoenrich.sources.tables import read_table
 from geoenrich.sources.topic import write_cell_messages
 
+CELL = ["rounded_lat", "rounded_lon"]
+
 _FEATURE_LABELS_SQL = f"""
 SELECT *, unnest(list_distinct(type_array)) AS label FROM ({Q.FEATURES_SQL})
 """
@@ -123,3 +127,46 @@ def publish_cells(spark: SparkSession, data_dir: str, topic_path: str | None = N
     published = spark.read.parquet(path)
     lat, lon, _ = messages.decode_cell(F.col("value"))
     return published.select(lat.alias("lat"), lon.alias("lon"), "value")
+
+
+# --- cell_holiday_lift -------------------------------------------------------------------------
+
+CELL_HOLIDAY_LIFT_SQL = f"""
+WITH located AS (SELECT rounded_lat, rounded_lon, {Q.WEEK_START.format(d='date')} AS week_start
+                 FROM ({Q.CLEAN_CELLS_SQL}) WHERE lat IS NOT NULL AND long IS NOT NULL),
+counts AS (SELECT rounded_lat, rounded_lon, week_start, count(*) AS n FROM located GROUP BY ALL),
+span AS (SELECT rounded_lat, rounded_lon, min(week_start) AS lo, max(week_start) AS hi FROM counts GROUP BY ALL),
+weeks AS (SELECT rounded_lat, rounded_lon, w::DATE AS week_start
+          FROM span, generate_series(lo, hi, INTERVAL 7 DAY) g(w)),
+hol AS (SELECT DISTINCT {Q.WEEK_START.format(d='hd')} AS ws FROM ({Q.HOLIDAY_DATES_SQL}) WHERE hd IS NOT NULL),
+panel AS (SELECT w.rounded_lat, w.rounded_lon, w.week_start, coalesce(c.n, 0) AS n,
+                 w.week_start IN (SELECT ws FROM hol) AS holiday
+          FROM weeks w LEFT JOIN counts c USING (rounded_lat, rounded_lon, week_start))
+SELECT rounded_lat, rounded_lon,
+  count(*) FILTER (WHERE holiday)::BIGINT AS holiday_weeks,
+  count(*) FILTER (WHERE NOT holiday)::BIGINT AS other_weeks,
+  avg(n) FILTER (WHERE holiday) AS mean_holiday_week,
+  avg(n) FILTER (WHERE NOT holiday) AS mean_other_week
+FROM panel GROUP BY ALL
+"""
+
+
+def cell_holiday_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per grid cell, mean weekly clean reports in holiday weeks against other weeks.
+
+    Weeks run Sunday to Saturday (named by their Monday) from the cell's first to its last report
+    week; weeks without reports count as zero. The week axis is generated per cell (a bounded
+    ``sequence``), and the holiday flags come from the size-checked broadcast of the calendar.
+    """
+    located = cell_ops.located(clean_frame(spark, data_dir)).withColumn("week_start", C.week_bucket("date"))
+    counts = located.groupBy(*CELL, "week_start").agg(F.count(F.lit(1)).alias("n"))
+    span = counts.groupBy(*CELL).agg(F.min("week_start").alias("lo"), F.max("week_start").alias("hi"))
+    weeks = span.select(*CELL, F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
+    panel = weeks.join(counts, [*CELL, "week_start"], "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    holidays = read_table(spark, data_dir, "holiday_calendar")
+    panel = enrich.flag_weeks(panel.withColumn("date", F.col("week_start")), enrich.week_flags(holidays),
+                              flag="holiday").drop("date")
+    return panel.groupBy(*CELL).agg(
+        F.count_if("holiday").alias("holiday_weeks"), F.count_if(~F.col("holiday")).alias("other_weeks"),
+        F.avg(F.when(F.col("holiday"), F.col("n"))).alias("mean_holiday_week"),
+        F.avg(F.when(~F.col("holiday"), F.col("n"))).alias("mean_other_week"))
