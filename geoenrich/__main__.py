@@ -27,7 +27,8 @@ JOBS = {
         "label_counts_by_district_month", "label_cooccurrence", "top_labels_by_district",
         "label_multi_hot", "fit_label_vocabulary", "latest_reports", "sample_cells", "request_urls",
         "approx_cells_by_district", "reports_without_pm25", "district_monthly_trend",
-        "ticket_latest_state", "district_resolution_days", "label_trend_by_quarter")},
+        "ticket_latest_state", "district_resolution_days", "label_trend_by_quarter",
+        "district_label_share_shift")},
     **{name: getattr(weather, name) for name in (
         "dedupe_rain_log", "dedupe_pm25_log", "pm25_city_daily", "pm25_monthly_cell_stats",
         "rain_monthly_totals", "weather_coverage", "cell_daily_weather", "log_value_conflicts",

@@ -341,3 +341,54 @@ def label_trend_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select(
         "label", "quarter", "reports",
         F.when(prev_q == F.add_months("quarter", -3), F.col("reports") - prev).alias("change"))
+
+
+# --- district_label_share_shift ----------------------------------------------------------------
+
+DISTRICT_LABEL_SHARE_SHIFT_SQL = f"""
+WITH c AS (SELECT * FROM ({Q.CLEAN_REPORTS_SQL})),
+r AS (SELECT min(date) AS lo, max(date) AS hi FROM c),
+h AS (SELECT c.*, CASE WHEN c.date <= r.lo + CAST((r.hi - r.lo) // 2 AS INTEGER) THEN 1 ELSE 2 END AS half
+      FROM c, r),
+t AS (SELECT district, count(*) FILTER (WHERE half = 1) AS n1, count(*) FILTER (WHERE half = 2) AS n2
+      FROM h GROUP BY district),
+l AS (SELECT district, label, count(*) FILTER (WHERE half = 1) AS k1, count(*) FILTER (WHERE half = 2) AS k2
+      FROM (SELECT district, half, unnest(list_distinct(type_array)) AS label FROM h) GROUP BY ALL)
+SELECT l.district, l.label,
+  CASE WHEN t.n1 > 0 THEN l.k1 / t.n1 END AS share_first,
+  CASE WHEN t.n2 > 0 THEN l.k2 / t.n2 END AS share_second,
+  CASE WHEN t.n1 > 0 AND t.n2 > 0 THEN l.k2 / t.n2 - l.k1 / t.n1 END AS shift
+FROM l JOIN t ON l.district IS NOT DISTINCT FROM t.district
+"""
+
+
+def district_label_share_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per district and label, the label's share of the district's clean reports in the first and
+    in the second half of the reports' date range, and the shift between them.
+
+    The halves split at the middle day of the range (its first half includes the middle day). A
+    row counts once per distinct label; a district with no reports in a half has no share there.
+    Rows are counted per (district, half, label set) before labels are expanded.
+    """
+    clean = clean_frame(spark, data_dir)
+    bounds = clean.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
+    if bounds["lo"] is None:
+        return spark.createDataFrame(
+            [], "district string, label string, share_first double, share_second double, shift double")
+    middle = bounds["lo"] + (bounds["hi"] - bounds["lo"]) // 2
+    halves = clean.withColumn("half", F.when(F.col("date") <= F.lit(middle), 1).otherwise(2))
+    sets = (halves.select("district", "half", F.array_distinct("type_array").alias("_set"))
+            .groupBy("district", "half", "_set").agg(F.count(F.lit(1)).alias("_n")))
+    totals = sets.groupBy("district").agg(
+        F.sum(F.when(F.col("half") == 1, F.col("_n")).otherwise(0)).alias("n1"),
+        F.sum(F.when(F.col("half") == 2, F.col("_n")).otherwise(0)).alias("n2"))
+    per_label = (sets.select("district", "half", F.explode("_set").alias("label"), "_n")
+                 .groupBy("district", "label").agg(
+                     F.sum(F.when(F.col("half") == 1, F.col("_n")).otherwise(0)).alias("k1"),
+                     F.sum(F.when(F.col("half") == 2, F.col("_n")).otherwise(0)).alias("k2")))
+    joined = per_label.join(totals.withColumnRenamed("district", "_d"),
+                            per_label["district"].eqNullSafe(F.col("_d")))
+    s1 = F.when(F.col("n1") > 0, F.col("k1") / F.col("n1"))
+    s2 = F.when(F.col("n2") > 0, F.col("k2") / F.col("n2"))
+    return joined.select("district", "label", s1.alias("share_first"), s2.alias("share_second"),
+                         (s2 - s1).alias("shift"))
