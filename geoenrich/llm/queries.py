@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoenrich.llm import decontaminate, mixing, token_files, url_filter
+from geoenrich.llm import decontaminate, mixing, near_duplicates, token_files, toxicity, url_filter
 from geoenrich.sources.storage import new_output_dir, output_path
 from geoenrich.sources.tables import read_table
 
@@ -64,3 +64,28 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return sizes.alias("d").join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source"))).select(
         "doc_id", "size", "source_size", "target",
         (F.col("size") * mixing.repetitions(F.col("hash"))).cast("long").alias("taken"), "d.source")
+
+
+def is_held_out(doc_id: Column) -> Column:
+    """A third of all documents, by a checksum of the id, whose labels no model may learn from."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Model:
+    """A toxicity model that is fitted on the labelled documents which are not held out."""
+    return toxicity.fit(docs, labels.where(~is_held_out(F.col("doc_id"))))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score and decision for every document."""
+    docs = read_table(spark, data_dir, "documents")
+    model = toxicity_model(docs, read_table(spark, data_dir, "labels"))
+    scored = docs.select("doc_id", toxicity.toxicity(docs, model).alias("score"))
+    return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score",
+                         (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document, on shingles of four words, and whether it stays."""
+    groups = near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=4)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
