@@ -79,7 +79,8 @@ def repetition_plan(sizes: DataFrame, targets: DataFrame) -> DataFrame:
         crossing, F.col("source").eqNullSafe(F.col("at_source")) & (F.col("at") == F.col("bucket")))
     steps = inside.groupBy("source", "bucket", "hash", "before", "need").agg(F.sum("size").alias("size"))
     upto = F.col("before") + F.sum("size").over(Window.partitionBy("source", "bucket").orderBy("hash"))
-    lowest = F.shiftleft(F.col("bucket"), 64 - _BUCKET_BITS) - 1  # nothing of this range
+    # Nothing of this range; below the lowest range there is no hash at all.
+    lowest = F.when(F.col("bucket") > -(1 << _BUCKET_BITS - 1), F.shiftleft(F.col("bucket"), 64 - _BUCKET_BITS) - 1)
     last = steps.withColumn("taken", upto - F.col("size") / 2 <= F.col("need")).groupBy("source").agg(
         F.coalesce(F.max(F.when(F.col("taken"), F.col("hash"))), F.first(lowest)).alias("last"))
     return needs.alias("n").join(last.alias("l"), F.col("n.source").eqNullSafe(F.col("l.source")), "left").select(

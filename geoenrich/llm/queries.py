@@ -7,7 +7,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoenrich.llm import decontaminate, mixing, near_duplicates, token_files, toxicity, url_filter
+from geoenrich.llm import (
+    decontaminate,
+    mixing,
+    near_duplicates,
+    order_minhash,
+    page_text,
+    passages,
+    site_lines,
+    token_files,
+    toxicity,
+    url_filter,
+)
+from geoenrich.llm.frames import stored
 from geoenrich.sources.storage import new_output_dir, output_path
 from geoenrich.sources.tables import read_table
 
@@ -89,3 +101,30 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document, on shingles of four words, and whether it stays."""
     groups = near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=4)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, data_dir, "pages")
+    return pages.select("page_id", "url", page_text.main_text(pages).alias("text")).withColumn(
+        "n_chars", F.char_length("text").cast("long"))
+
+
+def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text lines of every page without those that its host repeats across pages."""
+    pages = read_table(spark, data_dir, "pages")
+    cut = stored(pages.select("page_id", "url", url_filter.url_host(F.col("url")).alias("host"),
+                              site_lines.page_lines(F.col("html")).alias("lines")), "site_lines", "lines")
+    kept = site_lines.drop_site_lines(cut.withColumn("n_lines", F.size("lines")), "host", "lines")
+    return kept.select("page_id", "url", "host", F.array_join("lines", "\n").alias("text"), "n_lines",
+                       (F.col("n_lines") - F.size("lines")).alias("n_dropped"))
+
+
+def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version, with their likeness."""
+    return order_minhash.compare_edits(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share, exactly or with small edits."""
+    return passages.shared_passages(read_table(spark, data_dir, "documents"))
