@@ -8,8 +8,8 @@ is everything that links connect.
    however many there are.
 3. Representatives that share a band are candidates. Instead of all pairs of a band, every member is
    first compared with a few centres of the band, which joins real groups at once.
-4. Only pairs of a band that still lie in different groups are then compared with each other, so
-   that no candidate link is missed.
+4. Members of a band that still lie in different groups are then compared with each other in blocks of
+   bounded size, so that no candidate link is missed. Only the links leave a task, not the pairs.
 5. Every link is confirmed on the full sets, and a union-find over the links gives the groups.
 
 With 32 bands of 6 values, two documents of exactly 0.8 similarity share no band with probability
@@ -32,6 +32,7 @@ from geoenrich.llm.words import NOT_SPACE, hash_shingles, hash_words, mix, slice
 SHINGLE_WORDS = 5
 MIN_SIMILARITY_PERCENT = 80
 BANDS, BAND_ROWS = 32, 6
+BLOCK = 1_000
 _JOB = "near_duplicates"
 
 
@@ -150,14 +151,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                               groups, "root"), _JOB, "placed")
     split = placed.groupBy("band").agg(F.min("root").alias("r0"), F.max("root").alias("r1")).where("r0 < r1")
     open_rows = stored(placed.join(split.select("band"), "band", "left_semi"), _JOB, "open")
-    ratio = F.lit(min_similarity_percent / 100 - 1e-9)
-    left, right = open_rows.alias("x"), open_rows.alias("y")
-    across = left.join(right, (F.col("x.band") == F.col("y.band")) & (F.col("x.doc_id") > F.col("y.doc_id"))
-                       & (F.col("x.root") != F.col("y.root")) & (F.col("x.n") >= ratio * F.col("y.n"))
-                       & (F.col("y.n") >= ratio * F.col("x.n")))
-    untried = stored(across.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
-                     .join(tried, ["a", "b"], "left_anti"), _JOB, "pairs")
-    more = _confirmed(untried, sets, min_similarity_percent)
+    more = _links_across(open_rows, sets, min_similarity_percent)
     if not more.isEmpty():
         groups = union_find(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
 
@@ -170,6 +164,65 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
 
 
+def _common_sizes(rows: list[np.ndarray]) -> np.ndarray:
+    """Sizes of the intersections of all pairs of sets, from products of their membership tables."""
+    _, columns, counts = np.unique(np.concatenate(rows), return_inverse=True, return_counts=True)
+    shared = counts > 1  # an element of one set adds nothing
+    keep = shared[columns]
+    owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])[keep]
+    columns = (np.cumsum(shared) - 1)[columns[keep]]
+    order = np.argsort(columns, kind="stable")
+    owner, columns = owner[order], columns[order]
+    common = np.zeros((len(rows), len(rows)), dtype=np.float32)
+    for low in range(0, int(shared.sum()), 4096):  # columns in slices, so that long texts stay affordable
+        a, b = np.searchsorted(columns, (low, low + 4096))
+        member = np.zeros((len(rows), 4096), dtype=np.float32)
+        member[owner[a:b], columns[a:b] - low] = 1
+        common += member @ member.T
+    return common.astype(np.int64)
+
+
+def _links_across(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between members (``band``, ``doc_id``, ``root``) of one band whose roots differ.
+
+    A band of many members is cut into blocks, and each pair of blocks is compared by one task.
+    """
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, ids, roots, rows = None, [], [], []
+
+        def links() -> pa.RecordBatch:
+            found = np.zeros((0, 2), dtype=np.int64)
+            if len(set(roots)) > 1:
+                doc, root, n = np.array(ids), np.array(roots), np.array([len(r) for r in rows])
+                common = _common_sizes(rows)
+                near = (100 * common >= percent * (n[:, None] + n[None, :] - common)) & (root[:, None] > root[None, :])
+                found = doc[np.argwhere(near)]
+            return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"])
+
+        for batch in batches:
+            keys = list(zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True))
+            doc, root, shingles = (batch.column(i) for i in range(3, 6))
+            for i, now in enumerate(keys):
+                if now != key and ids:
+                    yield links()
+                    ids, roots, rows = [], [], []
+                key = now
+                ids.append(doc[i].as_py())
+                roots.append(root[i].as_py())
+                rows.append(np.asarray(shingles[i].values))
+        if ids:
+            yield links()
+
+    blocks = members.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    dealt = members.join(blocks, "band").select(
+        "band", "doc_id", "root", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    return stored(dealt.join(sets, "doc_id").select(
+        "band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "doc_id", "root", "shingles")
+        .repartition("band", "i", "j").sortWithinPartitions("band", "i", "j")
+        .mapInArrow(compare, "a long, b long").distinct(), _JOB, "links")
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets are similar enough."""
     a = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a"))

@@ -74,3 +74,14 @@ def test_signatures_estimate_similarity():
             errors.append((both[0] == both[1]).mean() - (n * 2 // 3) / (2 * n - n * 2 // 3))
         assert abs(np.mean(errors)) < 0.015
         assert np.std(errors) < 0.045
+
+
+def test_blocks_of_a_large_band(spark, monkeypatch):
+    rng = random.Random(7)
+    sets = [(i, sorted({rng.randrange(40) for _ in range(rng.choice([6, 30]))})) for i in range(40)]
+    members = spark.createDataFrame([(1, i, i // 2) for i, _ in sets] + [(2, 0, 0), (2, 5, 2)], "band long, doc_id long, root long")
+    want = {(a, b) for a, x in sets for b, y in sets
+            if a // 2 > b // 2 and 100 * len({*x} & {*y}) >= 60 * len({*x} | {*y})}
+    monkeypatch.setattr(near_duplicates, "BLOCK", 7)
+    frame = spark.createDataFrame(sets, "doc_id long, shingles array<long>")
+    assert {tuple(r) for r in near_duplicates._links_across(members, frame, 60).collect()} == want
