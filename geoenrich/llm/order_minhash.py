@@ -97,19 +97,21 @@ def as_text(entries: Column) -> Column:
     return F.array_join(F.transform(entries, lambda e: F.lower(F.lpad(F.hex(e), 8, "0"))), "")
 
 
-def with_next(docs: DataFrame, id_col: str, order_col: str, carried: list[str], blocks: int) -> DataFrame:
+def with_next(docs: DataFrame, ids: DataFrame, id_col: str, order_col: str, carried: list[str],
+              blocks: int) -> DataFrame:
     """Add ``next_<column>`` for the ``carried`` columns: their values in the next row by id; after the last, the first.
 
     Rows are dealt by ranges of ids, and each range also receives the first row of the one after it,
     so no task sees more than a range. Null ids come first; rows of equal ids follow ``order_col``.
+    ``ids`` holds the same ids and is read twice to find the ranges, so it should be cheap to read.
     """
     key = F.coalesce(F.col(id_col).cast("long"), F.lit(_FIRST_KEY))
-    cuts = docs.agg(F.percentile_approx(key, [i / blocks for i in range(1, blocks)] or [0.5], 100 * blocks)
+    cuts = ids.agg(F.percentile_approx(key, [i / blocks for i in range(1, blocks)] or [0.5], 100 * blocks)
                     .alias("cuts")).first()["cuts"] or []
     bounds = sorted(set(cuts))
     block = F.size(F.filter(F.array(*map(F.lit, bounds)), lambda b: b <= key)) if bounds else F.lit(0)
     firsts = sorted((r["first"], r["block"]) for r in
-                    docs.groupBy(block.alias("block")).agg(F.min(key).alias("first")).collect())
+                    ids.groupBy(block.alias("block")).agg(F.min(key).alias("first")).collect())
     before = {first: firsts[i - 1][1] for i, (first, _) in enumerate(firsts)}
     own = F.struct(block.alias("block"), F.lit(False).alias("guest"))
     places = F.array(own)
@@ -138,7 +140,7 @@ def compare_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     blocks = blocks or 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     marked = texts.withColumn("marks", F.explode(F.array(fingerprint(F.col("text")))))
-    pairs = with_next(marked, "doc_id", "text", ["text", "marks"], blocks).select(
+    pairs = with_next(marked, texts.select("doc_id"), "doc_id", "text", ["text", "marks"], blocks).select(
         "doc_id", "marks", "next_marks", F.char_length("text").cast("long").alias("n_chars"),
         F.explode(F.array(edited(F.col("text"), F.col("next_text")))).alias("edited"))
     # An exploded array of one element is a step of its own, so each fingerprint is worked out once.

@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +58,12 @@ class PieceEncoder:
         return [b"".join(map(self.known.__getitem__, p)) + self.end for p in pieces]
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(definition: str, end_id: int) -> PieceEncoder:
+    """The encoder of this worker process, whose known pieces serve all of its tasks."""
+    return PieceEncoder(definition, end_id)
+
+
 def encode_texts(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """Token ids of every document in ascending id order: ``doc_id``, ``part``, ``start_in_part``, ``n_tokens``, ``ids``.
@@ -69,7 +76,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID, id_
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, start = PieceEncoder(definition.value, end_id), TaskContext.get().partitionId(), 0
+        encoder, part, start = shared_encoder(definition.value, end_id), TaskContext.get().partitionId(), 0
         for batch in batches:
             row = 0
             for texts in slices(batch.column(1)):
@@ -107,8 +114,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """
     rows = spark.read.schema("doc_id long, part int, start_in_part long, n_tokens long, ids array<int>").orc(path)
     parts = rows.groupBy("part").agg(F.max(F.col("start_in_part") + F.col("n_tokens")).alias("size"))
-    before = F.sum("size").over(Window.orderBy("part")) - F.col("size")  # one row per file part
-    return rows.join(parts.select("part", before.alias("before")), "part").select(
+    before = F.sum("size").over(Window.orderBy("part")) - F.col("size")  # one row per write task, so small
+    return rows.join(F.broadcast(parts.select("part", before.alias("before"))), "part").select(
         "doc_id", (F.col("before") + F.col("start_in_part")).alias("start"), "n_tokens", "ids")
 
 
