@@ -220,3 +220,16 @@ def parse_label_list(text: Column | str) -> Column:
     inner = F.regexp_replace(t, r"^\[|\]$", "")
     return F.when(t.isNull(), F.lit(None)).when(inner == "", F.array().cast("array<string>")) \
         .otherwise(F.split(inner, ", "))
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether ``text`` is one complete JSON object: double-quoted, with nothing before or after it."""
+    bare = F.trim(F.translate(text, "\n\r\t", "   "))
+    one = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(bare.startswith("{") & bare.endswith("}") & F.try_parse_json(text).isNotNull() & one, F.lit(False))
+
+
+def json_number(value: Column) -> Column:
+    """A JSON value as a double if it is written as a number; null for text, nested values and null."""
+    kind = F.schema_of_variant(value)
+    return F.when(kind.rlike("^(BIGINT|DOUBLE|DECIMAL)"), F.try_variant_get(value, "$", "double"))

@@ -18,47 +18,52 @@ from geoenrich.functions import columns as C
 from geoenrich.operators.enrich import pm25_observations, rain_observations
 
 CELL = ("rounded_lat", "rounded_lon")
-AQ_BODY_SCHEMA = "hourly struct<time: array<string>, pm2_5: array<double>>"
-RAIN_BODY_SCHEMA = f"properties struct<parameter: struct<{config.RAIN_PARAMETER}: map<string, double>>>"
+AQ_BODY_SCHEMA = "hourly struct<time: array<string>, pm2_5: array<variant>>"
+RAIN_BODY_SCHEMA = f"properties struct<parameter: struct<{config.RAIN_PARAMETER}: map<string, variant>>>"
 
 
-def _json_object(body: Column) -> Column:
-    """True when the text is one complete JSON object."""
-    return body.isNotNull() & F.json_object_keys(body).isNotNull()
+def _parsed_once(value: Column) -> Column:
+    """Keep a parsed body in a step of its own; otherwise every use of it would parse the body again."""
+    return F.explode(F.array(value))
 
 
 def check_aq_responses(responses: DataFrame) -> DataFrame:
     """Add ``reason`` (null when usable) and the parsed ``times`` and ``values`` of hourly PM2.5 responses.
 
     Checks, first failure wins: ``status`` (not 200), ``invalid_json`` (no JSON object),
-    ``no_series`` (time or pm2_5 list missing or empty), ``unequal_lengths``.
+    ``no_series`` (time or pm2_5 list missing or empty), ``unequal_lengths``. A reading that is not a
+    number becomes null on its own; the others stay. A null status counts as a failed request.
     """
     body = F.col("body")
-    parsed = F.from_json(body, AQ_BODY_SCHEMA)
-    out = responses.withColumns({"_ok_json": _json_object(body), "_p": parsed})
-    times, values = F.col("_p.hourly.time"), F.col("_p.hourly.pm2_5")
-    reason = (F.when(F.col("status") != 200, "status")
-              .when(~F.col("_ok_json"), "invalid_json")
+    parsed = responses.withColumn("_b", _parsed_once(F.from_json(body, AQ_BODY_SCHEMA)))
+    out = parsed.withColumn("_p", _parsed_once(F.struct(
+        C.is_json_object(body).alias("ok"), F.col("_b.hourly.time").alias("times"),
+        F.transform("_b.hourly.pm2_5", C.json_number).alias("values"))))
+    times, values = F.col("_p.times"), F.col("_p.values")
+    reason = (F.when(~F.col("status").eqNullSafe(200), "status")
+              .when(~F.col("_p.ok"), "invalid_json")
               .when(times.isNull() | values.isNull() | (F.size(times) == 0) | (F.size(values) == 0), "no_series")
               .when(F.size(times) != F.size(values), "unequal_lengths"))
     return (out.withColumns({"reason": reason, "times": times, "values": values})
-            .drop("_ok_json", "_p"))
+            .drop("_b", "_p"))
 
 
 def check_rain_responses(responses: DataFrame) -> DataFrame:
     """Add ``reason`` (null when usable) and the parsed ``readings`` map of daily rainfall responses.
 
     Checks: ``status``, ``invalid_json``, ``no_series`` (the parameter map missing, not an object
-    or empty).
+    or empty). A reading that is not a number becomes null on its own.
     """
     body = F.col("body")
-    parsed = F.from_json(body, RAIN_BODY_SCHEMA)
-    out = responses.withColumns({"_ok_json": _json_object(body), "_p": parsed})
-    readings = F.col(f"_p.properties.parameter.{config.RAIN_PARAMETER}")
-    reason = (F.when(F.col("status") != 200, "status")
-              .when(~F.col("_ok_json"), "invalid_json")
+    parsed = responses.withColumn("_b", _parsed_once(F.from_json(body, RAIN_BODY_SCHEMA)))
+    out = parsed.withColumn("_p", _parsed_once(F.struct(
+        C.is_json_object(body).alias("ok"), F.transform_values(
+            f"_b.properties.parameter.{config.RAIN_PARAMETER}", lambda _, v: C.json_number(v)).alias("readings"))))
+    readings = F.col("_p.readings")
+    reason = (F.when(~F.col("status").eqNullSafe(200), "status")
+              .when(~F.col("_p.ok"), "invalid_json")
               .when(readings.isNull() | (F.size(readings) == 0), "no_series"))
-    return out.withColumns({"reason": reason, "readings": readings}).drop("_ok_json", "_p")
+    return out.withColumns({"reason": reason, "readings": readings}).drop("_b", "_p")
 
 
 def with_response_cell(df: DataFrame, precision: int = config.GRID_PRECISION) -> DataFrame:

@@ -60,6 +60,18 @@ def output_path(base: str, *parts: str) -> str:
     return _join(base, *parts)
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and the path object."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder rather than a file, in any store; it is an error if it does not exist."""
+    fs, where = _file_system(spark, path)
+    return bool(fs.getFileStatus(where).isDirectory())
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` finished: its ``_SUCCESS`` marker exists."""
     jvm = spark.sparkContext._jvm
@@ -71,13 +83,21 @@ def is_committed(spark: SparkSession, path: str) -> bool:
 def write_once(df: DataFrame, path: str) -> bool:
     """Write ``df`` as Parquet to ``path`` unless a finished write is already there.
 
-    Returns whether it wrote. A write that failed midway left only Spark's hidden temporary
-    files, which readers ignore, so the retry appends its files beside them; nothing is deleted.
-    Use it where a step may run again with the same input (a replayed stream batch).
+    Returns whether it wrote. Every attempt writes to a hidden folder of its own, which is renamed
+    to ``path`` once it is complete. Files of a failed attempt are never read, and the retry writes
+    all rows anew; nothing is deleted. Use it where a step may run again with the same input (a
+    replayed stream batch).
     """
-    if is_committed(df.sparkSession, path):
+    spark = df.sparkSession
+    if is_committed(spark, path):
         return False
-    df.write.mode("append").parquet(path)
+    parent, _, name = path.rstrip("/").rpartition("/")
+    attempt = output_path(parent, f"_attempt-{name}-{uuid.uuid4().hex}")
+    df.write.parquet(attempt)
+    fs, source = _file_system(spark, attempt)
+    _, target = _file_system(spark, path)
+    if fs.exists(target) or not fs.rename(source, target):
+        raise RuntimeError(f"{path} holds an unfinished write; move it away and run the batch again")
     return True
 
 

@@ -57,8 +57,9 @@ def current_label_counts(spark: SparkSession, out: str) -> DataFrame:
 
 
 # Offsets of messages published by a stream: the batch id in the high bits, a per-batch
-# increasing id below them.
-BATCH_OFFSET_BITS = 42
+# increasing id below them, which takes 33 bits and the partition's number.
+BATCH_PARTITIONS = 256
+BATCH_OFFSET_BITS = 41
 
 
 def new_cells_stream(raw: DataFrame, out: str, topic_path: str | None = None,
@@ -75,7 +76,7 @@ def new_cells_stream(raw: DataFrame, out: str, topic_path: str | None = None,
     def publish(batch: DataFrame, batch_id: int) -> None:
         # Offsets are derived from the batch id, so a replayed batch rewrites the same messages.
         path = output_path(topic, f"batch_id={batch_id}")
-        write_once(folder_messages(cell_ops.cell_messages(batch), batch_id << BATCH_OFFSET_BITS), path)
+        write_once(folder_messages(cell_ops.cell_messages(batch).coalesce(BATCH_PARTITIONS), batch_id << BATCH_OFFSET_BITS), path)
 
     return start_batches(cells, publish, output_path(out, "checkpoint"), available_now)
 
