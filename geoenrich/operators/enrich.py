@@ -69,8 +69,11 @@ def rain_observations(rain_log: DataFrame, precision: int = config.GRID_PRECISIO
     """Rain log rows in true axes: ``rounded_lat, rounded_lon, date, precipitation_mm``.
 
     The log stores the longitude in ``lat`` and the latitude in ``long``; its own rounded columns
-    are ignored and the cell is derived again from the coordinates.
+    are ignored and the cell is derived again from the coordinates. A series without these columns, as
+    the backfill and the consumers write it, holds its true cell in the rounded ones.
     """
+    if "long" not in rain_log.columns:
+        return rain_log.select("rounded_lat", "rounded_lon", "date", "precipitation_mm")
     return rain_log.select(
         C.snap_to_grid("long", precision).alias("rounded_lat"),
         C.snap_to_grid("lat", precision).alias("rounded_lon"),

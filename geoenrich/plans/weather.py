@@ -459,3 +459,25 @@ def cell_rain_pm25_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
         F.var_pop("precipitation_mm").alias("vr"), F.var_pop("pm2_5").alias("vp"))
     ok = (F.col("days") >= 3) & (F.col("vr") > 0) & (F.col("vp") > 0)
     return agg.select(*CELL, "days", F.when(ok, F.col("r")).alias("correlation"))
+
+
+# --- cell_pm25_exceedance_days -----------------------------------------------------------------
+
+PM25_DAILY_LIMIT = 37.5  # µg/m³, a common limit for the 24-hour mean
+
+CELL_PM25_EXCEEDANCE_DAYS_SQL = f"""
+SELECT rounded_lat, rounded_lon, date_trunc('month', date)::DATE AS month, count(DISTINCT date)::BIGINT AS days,
+  (count(DISTINCT date) FILTER (pm2_5 > {PM25_DAILY_LIMIT}))::BIGINT AS exceedance_days
+FROM ({DEDUPE_PM25_LOG_SQL}) WHERE pm2_5 IS NOT NULL AND NOT isnan(pm2_5) GROUP BY ALL
+"""
+
+
+def cell_pm25_exceedance_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per grid cell and month, the days with a PM2.5 value and those with one above the daily limit.
+
+    Only the largest value of a day matters, so replayed and differing log rows need no separate step.
+    """
+    logged = pm25_log(spark, data_dir).filter(F.col("pm2_5").isNotNull() & ~F.isnan("pm2_5"))
+    per_day = logged.groupBy(*CELL, "date").agg(F.max("pm2_5").alias("highest"))
+    return per_day.groupBy(*CELL, F.trunc("date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("days"), F.count_if(F.col("highest") > PM25_DAILY_LIMIT).alias("exceedance_days"))
