@@ -202,13 +202,15 @@ def parse_coords(coords: Column | str) -> tuple[Column, Column]:
     return coordinate_item(coords, 1), coordinate_item(coords, 0)
 
 
-def grid_key(rounded: Column | str, precision: int = config.GRID_PRECISION) -> Column:
-    """Integer key of a grid coordinate (13.82 -> 1382), for joins and shuffles.
+def grid_key(rounded: Column | str) -> Column:
+    """Integer key of a grid coordinate (13.82 -> 138200000), for joins and shuffles.
+
+    Seven decimals keep the cells of any grid down to about a centimetre apart.
 
     Joining on integers avoids Spark's normalisation of floating-point join keys, which would
     otherwise stop an aggregate's partitioning from being reused by the join that follows it.
     """
-    return F.round(_col(rounded) * F.lit(10 ** precision)).try_cast("long")
+    return F.round(_col(rounded) * F.lit(10 ** 7)).try_cast("long")
 
 
 def parse_label_list(text: Column | str) -> Column:

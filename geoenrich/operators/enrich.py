@@ -8,10 +8,11 @@ Physical plan, for a report table far larger than any side table:
   affects (``explode(sequence(0, days))``) and summed per (cell, day), which turns the band into
   an equi-join on ``(rounded_lat, rounded_lon, date)``. Sums are exact decimals, so the result
   does not depend on the order rows arrive in.
+* Rain stats and PM2.5 rows are first joined with each other into one table of cell-days.
 * Identical reports are collapsed first, with a map-side partial aggregate and an exchange on
-  all nine columns, so repeated copies never pile up in one task. The collapsed reports are
-  then shuffled once on ``(rounded_lat, rounded_lon, date)`` for the lookback join, and the
-  PM2.5 join reuses that partitioning; adaptive execution splits a hot cell-day if one exists.
+  all nine columns, so repeated copies never pile up in one task. The collapsed reports meet the
+  cell-days in a single join on a key of its own. Both sides are shuffled for that join alone,
+  which lets adaptive execution split a cell-day that holds a large share of all reports.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from geoenrich.functions import columns as C
 from geoenrich.operators.sizing import broadcast_if_small
 
 CELL = ("rounded_lat", "rounded_lon")
-# Joins on (cell, day) use integer grid keys; the double cell columns are for output.
+# Side tables are joined on integer grid keys; the double cell columns are for output.
 GRID_DAY = ("grid_lat", "grid_lon", "date")
 # Week buckets of a holiday calendar are broadcast up to this many rows.
 MAX_BROADCAST_WEEKS = 200_000
@@ -124,38 +125,43 @@ def collapse_duplicates(df: DataFrame, cols=schemas.CLEAN_COLUMNS) -> DataFrame:
     return df.select(*cols).distinct()
 
 
-def side_inputs(holidays: DataFrame, rain_log: DataFrame, pm25_log: DataFrame,
-                days: int = config.LOOKBACK_DAYS, first_day: str = "sunday") -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The prepared side tables of the enrichment: week flags, trailing rain stats, PM2.5 rows."""
-    return (week_flags(holidays, first_day), trailing_stats(rain_observations(rain_log), days=days),
-            pm25_observations(pm25_log))
+def cell_days(stats: DataFrame, pm25: DataFrame, how: str = "inner") -> DataFrame:
+    """Weather per grid cell and day: ``cell_day, obs_rows, obs_total, pm2_5``.
+
+    ``stats`` are :func:`trailing_stats`; every PM2.5 row gives a row of its own. ``how="left"`` adds
+    the days that have rain stats only. Rows without a cell or date match no report and are left out.
+    """
+    known = " and ".join(f"{c} is not null" for c in GRID_DAY)
+    pm25 = with_grid_keys(pm25).select(*GRID_DAY, "pm2_5").where(known)
+    joined = pm25.join(stats.where(known), list(GRID_DAY), "left" if how == "inner" else "full")
+    return joined.select(F.struct(*GRID_DAY).alias("cell_day"), "obs_rows", "obs_total", "pm2_5")
+
+
+def side_inputs(holidays: DataFrame, rain_log: DataFrame, pm25_log: DataFrame, days: int = config.LOOKBACK_DAYS,
+                how: str = "inner", first_day: str = "sunday") -> tuple[DataFrame, DataFrame]:
+    """The prepared side tables of the enrichment: week flags and the weather of each cell-day."""
+    stats = trailing_stats(rain_observations(rain_log), days=days)
+    return week_flags(holidays, first_day), cell_days(stats, pm25_observations(pm25_log), how)
 
 
-def enrich_with(clean: DataFrame, flags: DataFrame, stats: DataFrame, pm: DataFrame, how: str = "inner",
+def enrich_with(clean: DataFrame, flags: DataFrame, weather: DataFrame, how: str = "inner",
                 collapse: bool = True, first_day: str = "sunday", with_indicators: bool = False) -> DataFrame:
-    """Enrich clean rows with prepared side tables (see :func:`side_inputs`)."""
+    """Enrich clean rows with prepared side tables (see :func:`side_inputs`, called with the same ``how``)."""
     reports = clean.select(*schemas.CLEAN_COLUMNS)
     if collapse:
         # Identical reports collapse before anything else: the map-side partial aggregate absorbs
         # repeated copies, and the exchange hashes all nine columns, so no copy-heavy key lands
         # in one task.
         reports = collapse_duplicates(reports)
-    # The grid keys stay on the rows through both joins, so the second join reuses the
-    # partitioning of the first.
     reports = with_grid_keys(flag_weeks(with_cell(reports), flags, first_day=first_day))
-    reports = join_lookback(reports, stats)
-    reports = reports.withColumn(
-        "avg_precipitation_7days",
-        F.coalesce(C.rounded_mean(F.col("obs_total"), F.col("obs_rows")), F.lit(0.0)))
-    out = join_same_day(reports, pm, "pm2_5", how)
+    out = reports.withColumn("cell_day", F.struct(*GRID_DAY)).join(weather, "cell_day", how)
     out = out.withColumns({
+        "avg_precipitation_7days": F.coalesce(C.rounded_mean(F.col("obs_total"), F.col("obs_rows")), F.lit(0.0)),
+        "rain_rows": F.coalesce("obs_rows", F.lit(0).cast("bigint")),
         "pm25_missing": F.col("pm2_5").isNull(),
         "pm2_5": F.coalesce(C.half_up("pm2_5"), F.lit(0.0)),
     })
-    cols = list(schemas.FEATURE_COLUMNS)
-    if with_indicators:
-        cols += [F.col("obs_rows").alias("rain_rows"), "pm25_missing"]
-    return out.select(*cols)
+    return out.select(*schemas.FEATURE_COLUMNS, *(["rain_rows", "pm25_missing"] if with_indicators else []))
 
 
 def enrich(clean: DataFrame, holidays: DataFrame, rain_log: DataFrame, pm25_log: DataFrame,
@@ -167,8 +173,8 @@ def enrich(clean: DataFrame, holidays: DataFrame, rain_log: DataFrame, pm25_log:
     ``with_indicators`` adds ``rain_rows`` and ``pm25_missing`` (whether the PM2.5 value was null),
     which tell filled zeros from measurements.
     """
-    flags, stats, pm = side_inputs(holidays, rain_log, pm25_log, days, first_day)
-    return enrich_with(clean, flags, stats, pm, how, collapse, first_day, with_indicators)
+    flags, weather = side_inputs(holidays, rain_log, pm25_log, days, how, first_day)
+    return enrich_with(clean, flags, weather, how, collapse, first_day, with_indicators)
 
 
 def swap_axes(df: DataFrame, a: str = "lat", b: str = "long") -> DataFrame:

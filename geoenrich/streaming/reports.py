@@ -66,19 +66,20 @@ def new_cells_stream(raw: DataFrame, out: str, topic_path: str | None = None,
                      available_now: bool = True) -> StreamingQuery:
     """Publish each grid cell to the cell topic the first time a clean report in it arrives.
 
-    ``dropDuplicates`` keeps the set of published cells in the checkpointed state store, so a
-    cell is never published again, across batches and restarts. The set is bounded by the grid.
+    Every batch is reduced to its distinct cells, with a partial aggregate before the shuffle so that
+    a hot cell costs no more than others, and leaves out the cells that earlier batches published. The
+    topic itself is the memory across batches and restarts; it is bounded by the grid.
     """
-    cells = (cell_ops.located(cleaning.clean_reports(raw))
-             .select("rounded_lat", "rounded_lon").dropDuplicates(["rounded_lat", "rounded_lon"]))
     topic = topic_path or output_path(out, "cell_topic")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # Offsets are derived from the batch id, so a replayed batch rewrites the same messages.
-        path = output_path(topic, f"batch_id={batch_id}")
-        write_once(folder_messages(cell_ops.cell_messages(batch).coalesce(BATCH_PARTITIONS), batch_id << BATCH_OFFSET_BITS), path)
+        # A replayed batch looks at earlier batches only, and gets the same offsets from its id.
+        earlier = read_log(batch.sparkSession, topic, schemas.CELL_MESSAGES).where(F.col("batch_id") < batch_id)
+        new = cell_ops.cell_messages(cell_ops.distinct_cells(batch)).join(earlier.select("value"), "value", "left_anti")
+        write_once(folder_messages(new.coalesce(BATCH_PARTITIONS), batch_id << BATCH_OFFSET_BITS),
+                   output_path(topic, f"batch_id={batch_id}"))
 
-    return start_batches(cells, publish, output_path(out, "checkpoint"), available_now)
+    return start_batches(cleaning.clean_reports(raw), publish, output_path(out, "checkpoint"), available_now)
 
 
 def published_cells(spark: SparkSession, topic: str) -> DataFrame:
@@ -90,27 +91,27 @@ def build_features_stream(raw: DataFrame, holidays: DataFrame, rain: DataFrame,
                           out: str, available_now: bool = True) -> StreamingQuery:
     """Enrich arriving reports against static side tables and append the feature rows.
 
-    The side tables (holiday week flags, trailing rain stats per cell-day, PM2.5 rows) are
-    prepared once and written beside the output, so a micro-batch only joins against them.
+    The side tables (holiday week flags, and the rain stats and PM2.5 rows of each cell-day) are
+    prepared once and written beside the output. A micro-batch meets them in one inner join, in which
+    a small batch can be the broadcast side.
     Identical clean reports collapse across batches: ``dropDuplicates`` on the nine clean
     columns remembers every report already enriched (use the RocksDB state store for large
     volumes). Each batch is enriched with the batch operators and written idempotently.
     """
     spark = raw.sparkSession
-    flags, stats, pm = enrich.side_inputs(holidays, rain, pm25)
     prepared = []
-    for name, df in (("week_flags", flags), ("rain_stats", stats), ("pm25", pm)):
+    for name, df in zip(("week_flags", "cell_days"), enrich.side_inputs(holidays, rain, pm25), strict=True):
         # Written once per output folder: a restarted stream keeps enriching against the same tables.
         path = output_path(out, "side", name)
         write_once(df, path)
         prepared.append(spark.read.schema(df.schema).parquet(path))
-    flags, stats, pm = prepared
+    flags, weather = prepared
     flags = broadcast_if_small(flags, enrich.MAX_BROADCAST_WEEKS)
     clean = cleaning.clean_reports(raw).dropDuplicates(list(schemas.CLEAN_COLUMNS))
     target = output_path(out, "features")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        feats = enrich.enrich_with(batch, flags, stats, pm, collapse=False)
+        feats = enrich.enrich_with(batch, flags, weather, collapse=False)
         write_batch(feats, target, batch_id)
 
     return start_batches(clean, process, output_path(out, "checkpoint"), available_now)

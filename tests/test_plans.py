@@ -38,10 +38,11 @@ def test_features_shuffles_without_broadcasts(spark, sf001):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
-    # One exchange per side on the integer (cell, day) keys: reports, rain stats, PM2.5. The
-    # second join reuses the reports' partitioning.
-    grid = [line for line in executed.splitlines() if "Exchange hashpartitioning(grid_lat" in line]
-    assert len(grid) == 3
+    # Rain stats and PM2.5 rows meet on the integer (cell, day) keys; the reports and the result of
+    # that join are each shuffled once more, on the key of the report join.
+    lines = executed.splitlines()
+    assert len([line for line in lines if "Exchange hashpartitioning(grid_lat" in line]) == 2
+    assert len([line for line in lines if "Exchange hashpartitioning(cell_day" in line]) == 2
     # The collapse of identical reports exchanges on all nine clean columns, once.
     collapse = [line for line in executed.splitlines()
                 if "Exchange hashpartitioning(" in line and "type_array" in line]

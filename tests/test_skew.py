@@ -1,13 +1,14 @@
 """Skewed input: one report copied a third of all rows times, one cell holding most reports.
 
-The enrichment must give the same rows whether or not Spark splits skewed partitions, and the
-copies must collapse to one feature row.
+Copies must collapse to one feature row, and Spark must split a hot cell-day without changing any row.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from geoenrich import schemas
 from geoenrich.operators import cleaning, enrich
 
@@ -19,6 +20,7 @@ SKEW_CONF = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",  # a split needs several map tasks
 }
 
 
@@ -53,21 +55,34 @@ def _rows(df):
     return sorted(tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in df.collect())
 
 
-def test_skew_split_gives_same_rows(spark):
-    raw = _raw(spark)
-    hol, rain, pm = _side(spark)
-    plain = _rows(enrich.enrich(cleaning.clean_reports(raw), hol, rain, pm))
+@pytest.fixture
+def splitting(spark):
+    """Thresholds low enough for the skew of a small table; broadcasts off."""
     old = {k: spark.conf.get(k, None) for k in SKEW_CONF}
-    try:
-        for k, v in SKEW_CONF.items():
+    for k, v in SKEW_CONF.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in old.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
             spark.conf.set(k, v)
-        skewed = _rows(enrich.enrich(cleaning.clean_reports(raw), hol, rain, pm))
-    finally:
-        for k, v in old.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
-    assert plain == skewed and len(plain) > 0
-    hot = [r for r in plain if r[2] == D(2024, 4, 10) and r[3] == 13.81865 and r[4] == 100.53084]
-    assert len(hot) == 1
+
+
+def test_copies_collapse_to_one_row(spark, splitting):
+    rows = _rows(enrich.enrich(cleaning.clean_reports(_raw(spark)), *_side(spark)))
+    assert len([r for r in rows if r[2] == D(2024, 4, 10) and r[3] == 13.81865 and r[4] == 100.53084]) == 1
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_hot_cell_day_is_split(spark, splitting, how):
+    # Made-up reports: four fifths are different reports of one cell on one day.
+    spots = [(13.82 + (i % 97) / 1e5, 100.53 + i / 1e7) if i % 5 else (13.7 + i % 20 / 100, 100.6) for i in range(20_000)]
+    clean = spark.createDataFrame(
+        [(2024, 15, D(2024, 4, 10 if i % 5 else 1 + i % 28), lat, lon, f"S{i}", "D", "P", ["ถนน"])
+         for i, (lat, lon) in enumerate(spots)], schemas.CLEAN_REPORTS).repartition(8)
+    enriched = enrich.enrich(clean, *_side(spark), how=how)
+    split = _rows(enriched)
+    assert "skew=true" in enriched._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    assert split == _rows(enrich.enrich(clean, *_side(spark), how=how)) and len(split) > 15_000
