@@ -28,6 +28,10 @@ LOOKBACK_DAYS = 7
 # Feature values are rounded half-up to this many decimals.
 FEATURE_SCALE = 2
 
+# Latitudes and longitudes of Thailand; reports from elsewhere have wrong coordinates.
+COUNTRY_LAT = (5.6, 20.5)
+COUNTRY_LON = (97.3, 105.7)
+
 # Range of the weather series the consumers request.
 SERIES_START = dt.date(2022, 9, 2)
 SERIES_END = dt.date(2025, 1, 16)

@@ -481,3 +481,72 @@ def cell_pm25_exceedance_days(spark: SparkSession, data_dir: str) -> DataFrame:
     per_day = logged.groupBy(*CELL, "date").agg(F.max("pm2_5").alias("highest"))
     return per_day.groupBy(*CELL, F.trunc("date", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("days"), F.count_if(F.col("highest") > PM25_DAILY_LIMIT).alias("exceedance_days"))
+
+
+# --- report_weather_lag_profile ----------------------------------------------------------------
+
+HEAVY_RAIN_MM = 20.0
+LAG_DAYS = 7
+
+REPORT_WEATHER_LAG_PROFILE_SQL = f"""
+WITH heavy AS (SELECT DISTINCT rounded_lat, rounded_lon, date FROM ({Q.RAIN_TRUE_AXES_SQL})
+    WHERE precipitation_mm >= {HEAVY_RAIN_MM} AND NOT isnan(precipitation_mm)
+      AND rounded_lat IS NOT NULL AND rounded_lon IS NOT NULL AND date IS NOT NULL),
+  days AS (SELECT c.*, unnest(generate_series(DATE '{config.SERIES_START}', DATE '{config.SERIES_END}', INTERVAL 1 DAY))::DATE AS date
+    FROM (SELECT DISTINCT rounded_lat, rounded_lon FROM heavy) c),
+  lags AS (SELECT unnest(range({LAG_DAYS + 1}))::INT AS lag_days),
+  labels AS (SELECT unnest({Q.LABELS_LIST}) AS label),
+  after AS (SELECT d.*, lag_days FROM days d JOIN (SELECT h.rounded_lat, h.rounded_lon, h.date + lag_days AS date, lag_days
+    FROM heavy h, lags) USING (rounded_lat, rounded_lon, date)),
+  other AS (SELECT * FROM days ANTI JOIN after USING (rounded_lat, rounded_lon, date)),
+  reports AS (SELECT rounded_lat, rounded_lon, date, unnest(list_distinct(type_array)) AS label FROM ({Q.CLEAN_CELLS_SQL})),
+  a AS (SELECT lag_days, label, count(*) AS n FROM after JOIN reports USING (rounded_lat, rounded_lon, date) GROUP BY ALL),
+  o AS (SELECT label, count(*) AS n FROM other JOIN reports USING (rounded_lat, rounded_lon, date) GROUP BY ALL),
+  n_after AS (SELECT lag_days, count(*) AS n FROM after GROUP BY ALL),
+  n_other AS (SELECT count(*) AS n FROM other)
+SELECT label, lag_days, coalesce(n_after.n, 0)::BIGINT AS after_days,
+  CASE WHEN n_after.n > 0 THEN coalesce(a.n, 0)::DOUBLE / n_after.n END AS mean_after,
+  n_other.n::BIGINT AS other_days, CASE WHEN n_other.n > 0 THEN coalesce(o.n, 0)::DOUBLE / n_other.n END AS mean_other
+FROM labels CROSS JOIN lags CROSS JOIN n_other LEFT JOIN n_after USING (lag_days)
+LEFT JOIN a USING (label, lag_days) LEFT JOIN o USING (label)
+"""
+
+
+def report_weather_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per label, mean daily reports of a cell 0 to 7 days after heavy rain and on its other days.
+
+    Counts cover every day of the weather series in every cell that had heavy rain, days without
+    reports included. Those days are only counted, never listed: a cell's other days are the length
+    of the series less its days after rain.
+    """
+    cell, other = ["grid_lat", "grid_lon"], -1  # lag of the days that follow no heavy rain
+    in_series = F.col("date").between(F.lit(config.SERIES_START), F.lit(config.SERIES_END))
+    series_days = (config.SERIES_END - config.SERIES_START).days + 1
+    heavy = enrich.with_grid_keys(enrich.rain_observations(rain_log(spark, data_dir))).where(
+        (F.col("precipitation_mm") >= HEAVY_RAIN_MM) & ~F.isnan("precipitation_mm")
+        & F.col("grid_lat").isNotNull() & F.col("grid_lon").isNotNull() & F.col("date").isNotNull())
+    heavy = heavy.select(*enrich.GRID_DAY).distinct()
+    cells = heavy.select(*cell).distinct()
+    after = heavy.select(*cell, "date", F.explode(F.sequence(F.lit(0), F.lit(LAG_DAYS))).alias("lag_days")).select(
+        *cell, F.date_add("date", F.col("lag_days")).alias("date"), "lag_days").where(in_series)
+    wet = after.groupBy(*enrich.GRID_DAY).agg(F.collect_list("lag_days").alias("lags"))
+    days = (after.select("lag_days", F.lit(1).alias("n"))
+            .unionAll(cells.select(F.lit(other), F.lit(series_days))).unionAll(wet.select(F.lit(other), F.lit(-1)))
+            .groupBy("lag_days").agg(F.sum("n").alias("days")))
+
+    reports = enrich.with_grid_keys(cell_ops.located(clean_frame(spark, data_dir)).where(in_series))
+    counts = reports.select(*enrich.GRID_DAY, F.explode(F.array_distinct("type_array")).alias("label")).groupBy(
+        *enrich.GRID_DAY, "label").agg(F.count(F.lit(1)).alias("n"))
+    sums = (counts.join(cells, cell, "left_semi").join(wet, list(enrich.GRID_DAY), "left")
+            .select("label", "n", F.explode(F.coalesce("lags", F.array(F.lit(other)))).alias("lag_days"))
+            .groupBy("label", "lag_days").agg(F.sum("n").alias("reports")))
+
+    labels = F.explode(F.array(*[F.lit(x) for x in config.ALLOWED_LABELS]))
+    means = (spark.range(other, LAG_DAYS + 1).select(F.col("id").cast("int").alias("lag_days"), labels.alias("label"))
+             .join(days, "lag_days", "left").join(sums, ["label", "lag_days"], "left")
+             .select("label", "lag_days", F.coalesce("days", F.lit(0)).alias("days"),
+                     F.when(F.col("days") > 0, F.coalesce("reports", F.lit(0)) / F.col("days")).alias("mean")))
+    rest = means.where(F.col("lag_days") == other).select(
+        "label", F.col("days").alias("other_days"), F.col("mean").alias("mean_other"))
+    return means.where(F.col("lag_days") != other).join(rest, "label").select(
+        "label", "lag_days", F.col("days").alias("after_days"), F.col("mean").alias("mean_after"), "other_days", "mean_other")
