@@ -27,10 +27,20 @@ STRIPE_BYTES = 64 * 1024 * 1024
 ROW_INDEX_STRIDE = 1_000
 CACHED_PIECES = 600_000
 
-# Byte-level tokenizers split a text before they merge bytes, and always split before a space that an
-# ASCII letter or digit follows, and between such a character and a full stop or comma. Texts are cut
-# there, so that each distinct piece is encoded once and looked up afterwards.
-_CUT = re.compile(r"(?<=[A-Za-z0-9])(?=[.,])|(?= [A-Za-z0-9])")
+# Byte-level tokenizers split a text before they merge bytes, and always split before a space that no
+# white space follows. Texts are cut there, so that each distinct word is encoded once and looked up
+# afterwards. A new word is cut further, at places where such tokenizers always split as well: between an
+# ASCII letter or digit and a full stop, comma or line end, and after a line end that stands alone.
+_CUT = re.compile(r"(?= \S)")
+_CUT_WORD = re.compile(r"(?<=[A-Za-z0-9])(?=[.,\n])|(?<=\S\n)(?=\S)")
+_LOOSE_SPACE = re.compile(r" (?!\S)")
+
+
+def cut_words(text: str) -> list[str]:
+    """Cut a text before every space that no white space follows."""
+    if "\0" in text or _LOOSE_SPACE.search(text):
+        return _CUT.split(text)
+    return text.replace(" ", "\0 ").split("\0")  # the same cuts, several times faster
 
 
 class PieceEncoder:
@@ -46,16 +56,20 @@ class PieceEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text and the end id, as little-endian 32-bit integers."""
-        pieces = [_CUT.split(t) for t in texts]
+        words = [cut_words(t) for t in texts]
         if len(self.known) > CACHED_PIECES:
             self.known = {}
-        new = list(set().union(*pieces) - self.known.keys())
-        if new:
-            coded = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
+        new = {w: _CUT_WORD.split(w) for w in set().union(*words) if w not in self.known}
+        self._learn([p for p in set().union(*new.values()) if p not in self.known])
+        self.known.update({w: b"".join(map(self.known.__getitem__, p)) for w, p in new.items() if len(p) > 1})
+        return [b"".join(map(self.known.__getitem__, w)) + self.end for w in words]
+
+    def _learn(self, pieces: list[str]) -> None:
+        if pieces:
+            coded = self.tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
             raw = np.array(coded.ids, dtype="<u4").tobytes()
-            cut = 4 * np.searchsorted(np.array(coded.word_ids, dtype=np.int64), np.arange(len(new) + 1))
-            self.known.update((p, raw[a:b]) for p, a, b in zip(new, cut[:-1].tolist(), cut[1:].tolist(), strict=True))
-        return [b"".join(map(self.known.__getitem__, p)) + self.end for p in pieces]
+            cut = (4 * np.searchsorted(np.array(coded.word_ids, dtype=np.int64), np.arange(len(pieces) + 1))).tolist()
+            self.known.update((p, raw[a:b]) for p, a, b in zip(pieces, cut[:-1], cut[1:], strict=True))
 
 
 @lru_cache(maxsize=1)

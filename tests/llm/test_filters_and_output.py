@@ -114,3 +114,21 @@ def test_token_files_of_nothing(spark, tmp_path, tokenizer_file):
     none = spark.createDataFrame([], "doc_id long, text string")
     token_files.write_token_files(none, str(tmp_path / "none"), tokenizer_file)
     assert token_files.read_token_files(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_pieces_encode_like_whole_texts(tokenizer_file):
+    """Random strings, made up for the test, of the characters at which texts are cut."""
+    import random
+
+    from tokenizers import Tokenizer
+
+    plain = Tokenizer.from_file(tokenizer_file)
+    plain.encode_special_tokens = True
+    with open(tokenizer_file, encoding="utf-8") as f:
+        encoder = token_files.PieceEncoder(f.read(), 2)
+    draw = random.Random(1)
+    parts = [*"ab1 \n\t.,!'\0\x1c\xa0é中", " a", "'ll", "  ", "<|endoftext|>"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 9))) for _ in range(5_000)]
+    for text, coded in zip(texts, encoder.encode(texts), strict=True):
+        ids = [*plain.encode(text, add_special_tokens=False).ids, 2]
+        assert coded == b"".join(i.to_bytes(4, "little") for i in ids), text
