@@ -53,8 +53,9 @@ def sketch(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
             for texts in slices(batch):
                 sets, at = _distinct(texts, shingle_words)
                 keys = band_keys(signatures(sets, at, BANDS * BAND_ROWS), BAND_ROWS).view(np.int64)
-                total = [np.concatenate([[0], np.cumsum(mix(sets ^ np.uint64(salt)))]) for salt in (1, 2)]
-                low, high = ((t[at[1:]] - t[at[:-1]]).astype(np.uint64).view(np.int64) for t in total)
+                none = np.zeros(1, dtype=np.uint64)  # a plain 0 would turn the sums into rounded doubles
+                total = [np.concatenate([none, np.cumsum(mix(sets ^ np.uint64(salt)))]) for salt in (1, 2)]
+                low, high = ((t[at[1:]] - t[at[:-1]]).view(np.int64) for t in total)
                 parts.append(pa.StructArray.from_arrays([
                     pa.array(np.diff(at)), pa.array(low), pa.array(high),
                     pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1, dtype=np.int32) * BANDS),

@@ -57,6 +57,16 @@ def test_missing_and_repeated_ids(spark):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_only_equal_sets_have_one_identity(spark):
+    rng = random.Random(3)
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(12)) for _ in range(8_000)]
+    docs = spark.createDataFrame(list(enumerate(texts + texts[:2_000])), "doc_id long, text string").coalesce(1)
+    rows = docs.select("doc_id", near_duplicates.sketch(docs.text).alias("s")).select("doc_id", "s.n", "s.low", "s.high").collect()
+    identity = {r.doc_id: (r.n, r.low, r.high) for r in rows}
+    assert len(set(identity.values())) == len(texts)
+    assert all(identity[i] == identity[len(texts) + i] for i in range(2_000))
+
+
 def test_union_find_on_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(50, 60)] + [(7, 7), (3, 100)]
     got = {r.node: r.root for r in near_duplicates.union_find(spark.createDataFrame(links, "a long, b long")).collect()}
