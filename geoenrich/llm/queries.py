@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from geoenrich.llm import (
     token_files,
     toxicity,
     url_filter,
+    whitening,
 )
 from geoenrich.llm.frames import stored
 from geoenrich.sources.storage import new_output_dir, output_path
@@ -128,3 +130,17 @@ def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that documents share, exactly or with small edits."""
     return passages.shared_passages(read_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four strongest whitened components of every embedding, one row each."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    model = whitening.fit(vectors, "embedding")
+    if model is None:  # no usable vector, so no row either
+        model = whitening.Whitening(1, (0,), np.zeros((0, 1)), np.zeros(0), 1.0)
+    white = vectors.select("vec_id", whitening.whiten(F.col("embedding"), model).alias("white")).where("white is not null")
+    explained = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances]).cast("array<double>")
+    return white.select("vec_id", "white.deviation", F.posexplode("white.whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"), "whitened",
+        F.get(explained, F.col("at")).alias("explained"), F.lit(model.identity_error).alias("identity_error"))
