@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from geoenrich.llm import (
     decontaminate,
+    merkle,
     mixing,
     near_duplicates,
     order_minhash,
@@ -144,3 +146,18 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
         "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
         F.col("deviation").try_cast("long").alias("deviation"), "whitened",
         F.get(explained, F.col("at")).alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+
+
+def manifest_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a manifest of all documents, then check a copy in which the text of every fifth or so is lower-cased."""
+    docs = read_table(spark, data_dir, "documents")
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    manifest = merkle.build(
+        docs.select("doc_id", "source", merkle.row_digest(*fields, F.col("text")).alias("digest"),
+                    F.when(changed, merkle.row_digest(*fields, lower)).alias("present")), "doc_id", "source", "digest", "present")
+    root = F.lit(manifest.root)
+    return merkle.check(spark, manifest).select(
+        F.col("id").alias("doc_id"), "leaf", "subroot", root.alias("root"), F.sha2("siblings", 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == root).alias("verified"))
