@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoenrich.llm import (
+    bpe,
     decontaminate,
     merkle,
     mixing,
@@ -37,9 +38,9 @@ SITE_RULES = (
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
 
 
-def tokenizer_file() -> str:
-    """The tokenizer definition in the folder that the environment variable TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer definition in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,3 +162,12 @@ def manifest_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return merkle.check(spark, manifest).select(
         F.col("id").alias("doc_id"), "leaf", "subroot", root.alias("root"), F.sha2("siblings", 256).alias("proof_sha256"),
         "folded_root", (F.col("folded_root") == root).alias("verified"))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document with a word-based tokenizer and decode it again; counts and checksums of both."""
+    coded = read_table(spark, data_dir, "documents").select(
+        "doc_id", bpe.round_trip(F.col("text"), tokenizer_file("word_bpe_49k.json")).alias("coded"))
+    return coded.select(
+        "doc_id", (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"), F.sha2("coded.text", 256).alias("decoded_sha256"))
