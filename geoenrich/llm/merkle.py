@@ -21,16 +21,16 @@ from pyspark.sql import functions as F
 from geoenrich.llm.frames import stored
 
 FAN = 16
-DIGEST = 64        # characters of a digest
+DIGEST = 32        # bytes of a digest
 CLIMBERS = 4096
 SOURCES = -1       # number of the tree over the sources
 
 CLIMB = f"""
 WITH RECURSIVE climb AS (
-  SELECT start, up, slot, copies, folded, '' AS siblings, CAST(NULL AS STRING) AS subroot FROM {{starts}}
+  SELECT start, up, slot, copies, folded, X'' AS siblings, CAST(NULL AS BINARY) AS subroot FROM {{starts}}
   UNION ALL
   SELECT c.start, r.up, r.slot, r.copies,
-    transform(c.folded, d -> sha2(concat(left(r.digests, {DIGEST} * c.slot), d, substr(r.digests, {DIGEST} * c.slot + {DIGEST + 1})), 256)),
+    transform(c.folded, d -> unhex(sha2(lower(hex(concat(left(r.digests, {DIGEST} * c.slot), d, substr(r.digests, {DIGEST} * c.slot + {DIGEST + 1})))), 256))),
     concat(c.siblings, left(r.digests, {DIGEST} * c.slot), substr(r.digests, {DIGEST} * c.slot + {DIGEST + 1})),
     coalesce(c.subroot, CASE WHEN r.run.tree = {SOURCES} THEN substr(r.digests, {DIGEST} * c.slot + 1, {DIGEST}) END)
   FROM climb c JOIN {{runs}} r ON c.up = r.run AND pmod(hash(c.start), c.copies) = r.copy
@@ -55,6 +55,21 @@ def row_digest(*values: Column) -> Column:
                              for t in texts]), 256)
 
 
+def text(digests: Column | str) -> Column:
+    """Digests as lower-case hexadecimal text."""
+    return F.lower(F.hex(digests))
+
+
+def joined(digests: Column | str) -> Column:
+    """The digest of digests that are joined as text."""
+    return F.unhex(F.sha2(text(digests), 256))
+
+
+def in_a_row(digests: Column) -> Column:
+    """An array of digests as one binary value."""
+    return F.aggregate(digests, F.lit(b""), lambda all_, d: F.concat(all_, d))
+
+
 def numbered(rows: DataFrame, name: str, *order: str) -> DataFrame:
     """Number all rows from 0 in ascending order, nulls first, without gathering them in one task."""
     ranged = stored(rows.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -80,12 +95,12 @@ def _levels(nodes: DataFrame, name: str) -> tuple[list[DataFrame], DataFrame]:
     largest = nodes.agg(F.max("size")).first()[0] or 0
     while largest > 1:
         members = F.sort_array(F.collect_list(F.struct("at", "digest")))
-        joined = nodes.where("size > 1").groupBy("tree", "size", F.floor(F.col("at") / FAN).alias("above")).agg(
-            F.array_join(F.transform(members, lambda m: m["digest"]), "").alias("digests"), F.sum("climbers").alias("climbers"))
-        above = stored(joined.select("tree", F.col("above").alias("at"), F.ceil(F.col("size") / FAN).alias("size"),
+        grouped = nodes.where("size > 1").groupBy("tree", "size", F.floor(F.col("at") / FAN).alias("above")).agg(
+            in_a_row(F.transform(members, lambda m: m["digest"])).alias("digests"), F.sum("climbers").alias("climbers"))
+        above = stored(grouped.select("tree", F.col("above").alias("at"), F.ceil(F.col("size") / FAN).alias("size"),
                                      "digests", "climbers"), "merkle", f"{name}_{len(runs)}")
         runs.append(above)
-        nodes = above.select("tree", "at", F.sha2("digests", 256).alias("digest"), "size", "climbers")
+        nodes = above.select("tree", "at", joined("digests").alias("digest"), "size", "climbers")
         tops = tops.unionByName(nodes.where("size = 1"))
         largest = -(-largest // FAN)
     return runs, tops
@@ -97,8 +112,9 @@ def build(rows: DataFrame, id_col: str, source_col: str, digest_col: str, presen
     Null ids and a null source come first. Rows of one id stand in the order of their digests, and equal rows
     each have a leaf.
     """
-    leaves = stored(rows.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.col(digest_col).alias("digest"),
-                                F.col(present_col).alias("present"), F.monotonically_increasing_id().alias("row")), "merkle", "rows")
+    leaves = stored(rows.select(
+        F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.unhex(digest_col).alias("digest"),
+        F.unhex(present_col).alias("present"), F.monotonically_increasing_id().alias("row")), "merkle", "rows")
     leaves = numbered(leaves, "place", "source", "id", "digest", "row")
     sources = leaves.groupBy("source").agg(F.min("place").alias("first"), F.count("*").alias("size"))
     sources = stored(numbered(sources, "tree", "source").withColumnRenamed("source", "name"), "merkle", "sources")
@@ -110,10 +126,10 @@ def build(rows: DataFrame, id_col: str, source_col: str, digest_col: str, presen
     members = F.sort_array(F.collect_list(F.struct("at", "digest", "present", "id")))
     first = stored(placed.groupBy("tree", "size", F.floor(F.col("at") / FAN).alias("run_at")).agg(members.alias("members")).select(
         "tree", F.col("run_at").alias("at"), F.ceil(F.col("size") / FAN).alias("size"), (F.col("size") == 1).alias("alone"),
-        F.array_join(F.transform("members", lambda m: m["digest"]), "").alias("digests"),
+        in_a_row(F.transform("members", lambda m: m["digest"])).alias("digests"),
         F.transform("members", lambda m: F.coalesce(m["present"], m["digest"])).alias("present"),
         F.col("members.id").alias("ids")), "merkle", "leaves")
-    first_nodes = first.select("tree", "at", F.when(F.col("alone"), F.col("digests")).otherwise(F.sha2("digests", 256)).alias("digest"),
+    first_nodes = first.select("tree", "at", F.when(F.col("alone"), F.col("digests")).otherwise(joined("digests")).alias("digest"),
                                "size", F.lit(1).cast("long").alias("climbers"))
     inner, tops = _levels(first_nodes, "runs")
     outer, root = _levels(tops.select(F.lit(SOURCES).cast("long").alias("tree"), F.col("tree").alias("at"), "digest",
@@ -141,7 +157,7 @@ def build(rows: DataFrame, id_col: str, source_col: str, digest_col: str, presen
 
     runs = with_copies(runs).withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("own") - 1)))
     top = root.first()
-    return Manifest(top["digest"] if top else None, stored(with_copies(starts), "merkle", "starts"), stored(runs, "merkle", "runs"))
+    return Manifest(top["digest"].hex() if top else None, stored(with_copies(starts), "merkle", "starts"), stored(runs, "merkle", "runs"))
 
 
 def check(spark: SparkSession, manifest: Manifest) -> DataFrame:
@@ -151,14 +167,14 @@ def check(spark: SparkSession, manifest: Manifest) -> DataFrame:
     unchanged if ``folded_root``, worked out from its present digest and the siblings, is the manifest's root.
     """
     slot = f"{DIGEST} * i"
-    folded = F.expr(f"transform(present, (d, i) -> sha2(concat(left(digests, {slot}), d, substr(digests, {slot} + {DIGEST + 1})), 256))")
+    beside = f"left(digests, {slot})", f"substr(digests, {slot} + {DIGEST + 1})"
+    folded = F.expr(f"transform(present, (d, i) -> unhex(sha2(lower(hex(concat({beside[0]}, d, {beside[1]}))), 256)))")
     starts = manifest.leaves.select(F.col("run").alias("start"), "up", "slot", "copies",
                                     F.when(F.col("alone"), F.col("present")).otherwise(folded).alias("folded"))
     climbed = spark.sql(CLIMB, starts=starts, runs=manifest.runs)
     rows = manifest.leaves.select("run", "ids", "digests").join(climbed, F.col("run") == F.col("start")).select(
         "digests", "siblings", "subroot", F.posexplode(F.arrays_zip("ids", "folded")).alias("i", "row"))
     return rows.select(
-        F.col("row.ids").alias("id"), F.expr(f"substr(digests, {slot} + 1, {DIGEST})").alias("leaf"),
-        F.coalesce("subroot", F.lit(manifest.root)).alias("subroot"),
-        F.expr(f"concat(left(digests, {slot}), substr(digests, {slot} + {DIGEST + 1}), siblings)").alias("siblings"),
-        F.col("row.folded").alias("folded_root"))
+        F.col("row.ids").alias("id"), text(F.expr(f"substr(digests, {slot} + 1, {DIGEST})")).alias("leaf"),
+        F.coalesce(text("subroot"), F.lit(manifest.root)).alias("subroot"),
+        text(F.expr(f"concat({beside[0]}, {beside[1]}, siblings)")).alias("siblings"), text("row.folded").alias("folded_root"))
