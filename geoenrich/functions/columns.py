@@ -224,14 +224,29 @@ def parse_label_list(text: Column | str) -> Column:
         .otherwise(F.split(inner, ", "))
 
 
-def is_json_object(text: Column) -> Column:
-    """Whether ``text`` is one complete JSON object: double-quoted, with nothing before or after it."""
-    bare = F.trim(F.translate(text, "\n\r\t", "   "))
-    one = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.coalesce(bare.startswith("{") & bare.endswith("}") & F.try_parse_json(text).isNotNull() & one, F.lit(False))
+def json_object(text: Column) -> Column:
+    """A text that is one complete JSON object, as a variant; null for any other text.
+
+    The parser stops after the first complete value. The text is therefore parsed as the first item of an array
+    whose second item is the text's own hash: anything after the object keeps the hash out of second place.
+    """
+    mark = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    whole = text.rlike(r"^[ \t\r\n]*\{") & (F.try_variant_get(pair, "$[1]", "long") == mark)
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def json_number(value: Column) -> Column:
     """A JSON value as a double if it is written as a number; null for text, nested values and null."""
     kind = F.schema_of_variant(value)
     return F.when(kind.rlike("^(BIGINT|DOUBLE|DECIMAL)"), F.try_variant_get(value, "$", "double"))
+
+
+def json_numbers(values: Column) -> Column:
+    """A JSON array as doubles: items that are not numbers become null. Null unless it is an array.
+
+    Only arrays that mix numbers with other values are looked at item by item.
+    """
+    numbers = F.schema_of_variant(values).rlike("^ARRAY<(BIGINT|DOUBLE|DECIMAL|VOID)")
+    return F.when(numbers, F.try_variant_get(values, "$", "array<double>")).otherwise(
+        F.transform(F.try_variant_get(values, "$", "array<variant>"), json_number))

@@ -1,7 +1,7 @@
 """Weather series: checking API responses, unpacking them into readings, daily logs.
 
-Responses are large JSON documents (hourly series are about 500 kB). They are parsed once with
-``from_json`` against a declared schema, and a response is only moved across the cluster after
+Responses are large JSON documents (hourly series are about 500 kB). Each is parsed once, and the
+readings come from the parsed value. A response is only moved across the cluster after
 it has been reduced: the latest response per key is chosen with a ``max_by`` aggregate, whose
 map-side partial step keeps a single candidate per key and partition.
 """
@@ -18,8 +18,6 @@ from geoenrich.functions import columns as C
 from geoenrich.operators.enrich import pm25_observations, rain_observations
 
 CELL = ("rounded_lat", "rounded_lon")
-AQ_BODY_SCHEMA = "hourly struct<time: array<string>, pm2_5: array<variant>>"
-RAIN_BODY_SCHEMA = f"properties struct<parameter: struct<{config.RAIN_PARAMETER}: map<string, variant>>>"
 
 
 def _parsed_once(value: Column) -> Column:
@@ -34,11 +32,10 @@ def check_aq_responses(responses: DataFrame) -> DataFrame:
     ``no_series`` (time or pm2_5 list missing or empty), ``unequal_lengths``. A reading that is not a
     number becomes null on its own; the others stay. A null status counts as a failed request.
     """
-    body = F.col("body")
-    parsed = responses.withColumn("_b", _parsed_once(F.from_json(body, AQ_BODY_SCHEMA)))
+    parsed = responses.withColumn("_b", _parsed_once(C.json_object(F.col("body"))))
     out = parsed.withColumn("_p", _parsed_once(F.struct(
-        C.is_json_object(body).alias("ok"), F.col("_b.hourly.time").alias("times"),
-        F.transform("_b.hourly.pm2_5", C.json_number).alias("values"))))
+        F.col("_b").isNotNull().alias("ok"), F.try_variant_get("_b", "$.hourly.time", "array<string>").alias("times"),
+        C.json_numbers(F.try_variant_get("_b", f"$.hourly.{config.PM25_METRIC}", "variant")).alias("values"))))
     times, values = F.col("_p.times"), F.col("_p.values")
     reason = (F.when(~F.col("status").eqNullSafe(200), "status")
               .when(~F.col("_p.ok"), "invalid_json")
@@ -54,11 +51,10 @@ def check_rain_responses(responses: DataFrame) -> DataFrame:
     Checks: ``status``, ``invalid_json``, ``no_series`` (the parameter map missing, not an object
     or empty). A reading that is not a number becomes null on its own.
     """
-    body = F.col("body")
-    parsed = responses.withColumn("_b", _parsed_once(F.from_json(body, RAIN_BODY_SCHEMA)))
+    parsed = responses.withColumn("_b", _parsed_once(C.json_object(F.col("body"))))
+    readings = F.try_variant_get("_b", f"$.properties.parameter.{config.RAIN_PARAMETER}", "map<string,variant>")
     out = parsed.withColumn("_p", _parsed_once(F.struct(
-        C.is_json_object(body).alias("ok"), F.transform_values(
-            f"_b.properties.parameter.{config.RAIN_PARAMETER}", lambda _, v: C.json_number(v)).alias("readings"))))
+        F.col("_b").isNotNull().alias("ok"), F.transform_values(readings, lambda _, v: C.json_number(v)).alias("readings"))))
     readings = F.col("_p.readings")
     reason = (F.when(~F.col("status").eqNullSafe(200), "status")
               .when(~F.col("_p.ok"), "invalid_json")

@@ -38,6 +38,22 @@ def test_hourly_rejects(spark):
                    "invalid_json", "invalid_json"]
 
 
+def test_only_one_whole_json_object_counts(spark):
+    """Texts made up for the test that a parser which stops early would accept."""
+    good = ['{"a":1}', ' \n{"a":[1]}\t ', '{"a":"}],[{"}']
+    bad = ['{"a":1}],[{}', '{"a":1},{"b":2}', '{"a":1} x', '{"a":1}{"b":2}', "{'a':1}", '{"a":1},7],[{}', "[1]", "1", "", None]
+    rows = spark.createDataFrame([(t,) for t in good + bad], "t string").select("t", C.json_object(F.col("t")).isNotNull().alias("ok"))
+    assert {r.t for r in rows.collect() if r.ok} == set(good)
+
+
+def test_readings_that_are_no_numbers_become_null(spark):
+    for values, wanted in [('[1,"2",null,2.5]', [1.0, None, None, 2.5]), ('["1","2","3","4"]', [None] * 4),
+                           ("[true,false,true,true]", [None] * 4), ("[1e2,-0.5,3,null]", [100.0, -0.5, 3.0, None])]:
+        body = HOURLY.replace("[10,null,20,null]", values)
+        row = series.check_aq_responses(_responses(spark, [(200, body)])).first()
+        assert (row["reason"], row["values"]) == (None, wanted)
+
+
 def test_daily_map_readings(spark):
     checked = series.check_rain_responses(_responses(spark, [(200, DAILY)]))
     entries = series.explode_daily_map(checked, ["response_id"])
