@@ -14,7 +14,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from geoenrich.plans import acquire, feature_stats, features, holidays, models, reports, weather
+from geoenrich.plans import acquire, acquired, coverage, feature_stats, features, holidays, models, patterns, reports, weather
 from geoenrich.streaming import consumers
 from geoenrich.streaming import reports as stream_reports
 
@@ -35,7 +35,11 @@ JOBS = {
         "report_rain_lookback", "cell_rain_lookback_panel", "decode_cell_messages",
         "repeated_cell_messages", "payload_rejects", "hourly_pm25_readings", "daily_rain_readings",
         "backfill_pm25", "backfill_rainfall", "pm25_hour_of_day_profile", "latest_cache_values",
-        "cell_rain_pm25_correlation")},
+        "cell_rain_pm25_correlation", "cell_pm25_exceedance_days", "report_weather_lag_profile")},
+    **{name: getattr(acquired, name) for name in ("features_from_fetched_weather", "append_weather_csv_logs")},
+    **{name: getattr(coverage, name) for name in ("plan_weather_requests", "fill_pm25_from_nearest_cell")},
+    **{name: getattr(patterns, name) for name in (
+        "report_episodes", "dense_report_cells", "forecast_district_reports")},
     **{name: getattr(holidays, name) for name in (
         "holiday_table_rows", "holiday_calendar", "holiday_week_buckets")},
     **{name: getattr(feature_stats, name) for name in (

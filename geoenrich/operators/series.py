@@ -83,10 +83,13 @@ def explode_hourly(df: DataFrame, keep: Sequence[str]) -> DataFrame:
 def daily_means(hourly: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Mean of each local day's non-null readings per key: ``*keys, date, pm2_5`` (null if all null).
 
-    The date is the first 10 characters of the local time text; no zone conversion.
+    The date is the first 10 characters of the local time text; no zone conversion. Readings are added as the
+    decimals they are written as, so that a mean of 3.335 is that, not a little less.
     """
     with_date = hourly.withColumn("date", C.date_prefix("time"))
-    return (with_date.groupBy(*keys, "date").agg(F.avg("pm2_5").alias("pm2_5"))
+    n = F.count("pm2_5")
+    mean = F.when(n > 0, F.sum(C.exact_decimal("pm2_5")) / n).cast("double")
+    return (with_date.groupBy(*keys, "date").agg(mean.alias("pm2_5"))
             .filter(F.col("date").isNotNull()))
 
 
