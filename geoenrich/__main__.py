@@ -15,7 +15,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from geoenrich.plans import acquire, acquired, coverage, feature_stats, features, holidays, models, patterns, reports, weather
-from geoenrich.streaming import consumers
+from geoenrich.streaming import consumers, surges
 from geoenrich.streaming import reports as stream_reports
 
 JOBS = {
@@ -51,6 +51,7 @@ JOBS = {
         "stream_clean_reports", "stream_daily_label_counts", "stream_new_cells", "stream_build_features")},
     **{name: getattr(consumers, name) for name in (
         "stream_pm25", "stream_rainfall", "stream_fan_out", "stream_latest_cache")},
+    "stream_report_surges": surges.stream_report_surges,
 }
 
 

@@ -44,7 +44,7 @@ _DATE10 = ("CASE WHEN regexp_matches(substr(\"timestamp\", 1, 10), '^[0-9]{4}-[0
            "THEN try_strptime(substr(\"timestamp\", 1, 10), '%Y-%m-%d')::DATE END")
 
 
-def _coord(item: int) -> str:
+def coordinate(item: int) -> str:
     t = f"trim(string_split(coords, ',')[{item + 1}])"
     return (f"(CASE WHEN regexp_matches({t}, '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$') "
             f"THEN TRY_CAST({t} AS DOUBLE) END)")
@@ -74,7 +74,7 @@ FROM (
 # The nine-column clean table.
 CLEAN_REPORTS_SQL = f"""
 SELECT year(d)::INT AS year, week(d)::INT AS week, d AS date,
-  {_coord(1)} AS lat, {_coord(0)} AS long,
+  {coordinate(1)} AS lat, {coordinate(0)} AS long,
   subdistrict, district, province, labels AS type_array
 FROM ({RAW_STAGES_SQL})
 WHERE s_sparse AND s_unlabelled AND s_date AND s_areas AND s_links AND s_labels

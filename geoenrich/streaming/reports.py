@@ -19,7 +19,15 @@ from geoenrich.plans import sql_fragments as Q
 from geoenrich.sources.storage import new_output_dir, output_path, write_once
 from geoenrich.sources.tables import read_table, stream_table
 from geoenrich.sources.topic import folder_messages
-from geoenrich.streaming.sinks import read_log, run_to_end, start_batches, write_batch
+from geoenrich.streaming.sinks import (
+    SNAPSHOT_EVERY,
+    read_log,
+    read_resolved,
+    run_to_end,
+    start_batches,
+    write_batch,
+    write_snapshot,
+)
 
 
 def clean_stream(raw: DataFrame, out: str, available_now: bool = True) -> StreamingQuery:
@@ -47,13 +55,25 @@ def daily_label_counts_stream(raw: DataFrame, out: str, available_now: bool = Tr
               .select("date", F.explode(F.array_distinct("type_array")).alias("label"))
               .groupBy("date", "label").agg(F.count(F.lit(1)).alias("reports")))
     updates = output_path(out, "updates")
-    return start_batches(counts, lambda df, bid: write_batch(df, updates, bid),
-                         output_path(out, "checkpoint"), available_now, output_mode="update")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, updates, batch_id)
+        if (batch_id + 1) % SNAPSHOT_EVERY == 0:
+            write_snapshot(batch.sparkSession, updates, LABEL_COUNTS, batch_id, _latest_counts)
+
+    return start_batches(counts, process, output_path(out, "checkpoint"), available_now, output_mode="update")
+
+
+LABEL_COUNTS = "date date, label string, reports bigint"
+
+
+def _latest_counts(updates: DataFrame) -> DataFrame:
+    return updates.groupBy("date", "label").agg(F.max_by("reports", "batch_id").alias("reports"))
 
 
 def current_label_counts(spark: SparkSession, out: str) -> DataFrame:
-    log = read_log(spark, output_path(out, "updates"), "date date, label string, reports bigint")
-    return log.groupBy("date", "label").agg(F.max_by("reports", "batch_id").alias("reports"))
+    """The current count of every date and label, from the newest snapshot on."""
+    return _latest_counts(read_resolved(spark, output_path(out, "updates"), LABEL_COUNTS))
 
 
 # Offsets of messages published by a stream: the batch id in the high bits, a per-batch
@@ -68,16 +88,20 @@ def new_cells_stream(raw: DataFrame, out: str, topic_path: str | None = None,
 
     Every batch is reduced to its distinct cells, with a partial aggregate before the shuffle so that
     a hot cell costs no more than others, and leaves out the cells that earlier batches published. The
-    topic itself is the memory across batches and restarts; it is bounded by the grid.
+    topic itself is the memory across batches and restarts. Snapshots of it keep the published cells in few files;
+    they are bounded by the grid.
     """
     topic = topic_path or output_path(out, "cell_topic")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         # A replayed batch looks at earlier batches only, and gets the same offsets from its id.
-        earlier = read_log(batch.sparkSession, topic, schemas.CELL_MESSAGES).where(F.col("batch_id") < batch_id)
+        spark = batch.sparkSession
+        earlier = read_resolved(spark, topic, "value binary", batch_id - 1)
         new = cell_ops.cell_messages(cell_ops.distinct_cells(batch)).join(earlier.select("value"), "value", "left_anti")
         write_once(folder_messages(new.coalesce(BATCH_PARTITIONS), batch_id << BATCH_OFFSET_BITS),
                    output_path(topic, f"batch_id={batch_id}"))
+        if (batch_id + 1) % SNAPSHOT_EVERY == 0:
+            write_snapshot(spark, topic, "value binary", batch_id, lambda published: published)
 
     return start_batches(cleaning.clean_reports(raw), publish, output_path(out, "checkpoint"), available_now)
 
