@@ -100,7 +100,7 @@ def explode_daily_map(df: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 def reading_reason(sentinel: float = config.RAIN_SENTINEL) -> Column:
     """Why a daily reading is set aside (null when kept): ``invalid_date``, ``null_reading``, ``sentinel``."""
-    key_ok = F.col("day_key").rlike("^[0-9]{8}$") & F.try_to_date("day_key", "yyyyMMdd").isNotNull()
+    key_ok = F.col("day_key").rlike("^[0-9]{8}$") & C.parse_temporal("day_key", "yyyyMMdd").isNotNull()
     v = F.col("precipitation_mm")
     return (F.when(~key_ok, "invalid_date")
             .when(v.isNull() | F.isnan(v), "null_reading")
@@ -110,7 +110,7 @@ def reading_reason(sentinel: float = config.RAIN_SENTINEL) -> Column:
 def kept_readings(entries: DataFrame, keep: Sequence[str], sentinel: float = config.RAIN_SENTINEL) -> DataFrame:
     """Readings with a valid ``yyyyMMdd`` key and a value other than the sentinel: ``*keep, date, precipitation_mm``."""
     return (entries.filter(reading_reason(sentinel).isNull())
-            .select(*keep, F.try_to_date("day_key", "yyyyMMdd").alias("date"), "precipitation_mm"))
+            .select(*keep, C.parse_temporal("day_key", "yyyyMMdd").alias("date"), "precipitation_mm"))
 
 
 def upsert_latest(log: DataFrame, key: str = "key", value: str = "value",
@@ -152,7 +152,7 @@ def cache_updates(aq: DataFrame, rain: DataFrame) -> DataFrame:
     rn = (kept_readings(entries, ["response_id", "fetched_at", *CELL])
           .select(C.rain_key("rounded_lat", "rounded_lon", "date").alias("key"),
                   F.col("precipitation_mm").alias("value"), "fetched_at", "response_id"))
-    return pm.unionByName(rn)
+    return union_series(pm, rn)
 
 
 def drop_sentinel(df: DataFrame, col: str = "precipitation_mm", sentinel: float = config.RAIN_SENTINEL) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geoenrich import config
+from geoenrich.functions import columns as C
 from geoenrich.operators import cells as cell_ops
 from geoenrich.operators import series
 from geoenrich.plans import sql_fragments as Q
@@ -72,13 +73,12 @@ def missing_ranges(needs: DataFrame, logged: DataFrame) -> DataFrame:
 def plan_weather_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date ranges of PM2.5 and rainfall still to be fetched per report cell, with the reports that wait for them."""
     days = report_days(spark, data_dir)
-    back = F.explode(F.sequence(F.lit(0), F.lit(config.LOOKBACK_DAYS)))
+    lookback = F.explode(F.sequence(*C.lookback_bounds("date")))
     needs = days.select(F.lit("pm25").alias("metric"), *CELL, "date", "reports", F.col("date").alias("day")).unionByName(
-        days.select(F.lit("rain").alias("metric"), *CELL, "date", "reports", back.alias("back"))
-        .withColumn("day", F.date_sub("date", F.col("back"))).drop("back"))
+        days.select(F.lit("rain").alias("metric"), *CELL, "date", "reports", lookback.alias("day")))
     logged = [series.dedupe_pm25_log(pm25_log(spark, data_dir)).select(F.lit("pm25").alias("metric"), *CELL, F.col("date").alias("day")),
               series.dedupe_rain_log(rain_log(spark, data_dir)).select(F.lit("rain").alias("metric"), *CELL, F.col("date").alias("day"))]
-    return missing_ranges(needs, logged[0].unionByName(logged[1]))
+    return missing_ranges(needs, series.union_series(*logged))
 
 
 # --- fill_pm25_from_nearest_cell ---------------------------------------------------------------

@@ -11,6 +11,7 @@ from geoenrich.operators import cells as cell_ops
 from geoenrich.operators import enrich, messages, series
 from geoenrich.plans import sql_fragments as Q
 from geoenrich.plans.features import clean_frame
+from geoenrich.sources import keyed_view
 from geoenrich.sources.storage import new_output_dir, output_path
 from geoenrich.sources.tables import read_table
 
@@ -424,15 +425,15 @@ def pm25_hour_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 LATEST_CACHE_VALUES_SQL = Q.CACHE_VALUES_SQL
 
 
-def latest_cache_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_cache_values(spark: SparkSession, data_dir: str, view: str | None = None) -> DataFrame:
     """Keyed latest-value view of every cached daily measure; the latest fetch wins.
 
-    The cache writes of all valid responses are resolved per key (greatest ``fetched_at``, then
-    ``response_id``) and the view is written once; running again gives the same view.
+    The cache writes of all valid responses are upserted into the view at ``view``, by default a new one. Given the
+    same path again, a run changes only the parts of the view that newer responses touch.
     """
-    out = new_output_dir(spark, "latest_cache_values")
-    updates = series.cache_updates(aq_checked(spark, data_dir), rain_checked(spark, data_dir))
-    return _write_and_read(spark, series.upsert_latest(updates), output_path(out, "cache_view"))
+    view = view or output_path(new_output_dir(spark, "latest_cache_values"), "cache_view")
+    keyed_view.upsert(series.cache_updates(aq_checked(spark, data_dir), rain_checked(spark, data_dir)), view)
+    return keyed_view.read(spark, view).select("key", "value")
 
 
 # --- cell_rain_pm25_correlation ----------------------------------------------------------------

@@ -80,8 +80,8 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(marker))
 
 
-def write_once(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
-    """Write ``df`` as Parquet, or as headered CSV, to ``path`` unless a finished write is already there.
+def write_once(df: DataFrame, path: str, fmt: str = "parquet", **options: str) -> bool:
+    """Write ``df`` to ``path``, as Parquet or another format, unless a finished write is already there.
 
     Returns whether it wrote. Every attempt writes to a hidden folder of its own, which is renamed
     to ``path`` once it is complete. Files of a failed attempt are never read, and the retry writes
@@ -93,7 +93,7 @@ def write_once(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
         return False
     parent, _, name = path.rstrip("/").rpartition("/")
     attempt = output_path(parent, f"_attempt-{name}-{uuid.uuid4().hex}")
-    df.write.format(fmt).option("header", "true").save(attempt)
+    df.write.format(fmt).options(**options).save(attempt)
     fs, source = _file_system(spark, attempt)
     _, target = _file_system(spark, path)
     if fs.exists(target) or not fs.rename(source, target):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geoenrich import schemas
-from geoenrich.sources.storage import is_folder
+from geoenrich.sources.storage import is_folder, output_path, write_once
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -71,9 +71,17 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False, mode: str =
     out.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
-def append_csv(df: DataFrame, path: str) -> None:
-    """Append a batch of rows as new CSV files under ``path`` (each file has its header)."""
-    stringify_arrays(df).write.mode("append").options(**CSV_WRITE_OPTIONS).csv(path)
+def append_csv(df: DataFrame, path: str, batch: str | None = None) -> None:
+    """Append a batch of rows as new CSV files under ``path`` (each file has its header).
+
+    A named ``batch`` gets a folder of its own and is appended once: doing so again, say in a job that is retried,
+    adds nothing.
+    """
+    rows = stringify_arrays(df)
+    if batch is None:
+        rows.write.mode("append").options(**CSV_WRITE_OPTIONS).csv(path)
+    else:
+        write_once(rows, output_path(path, batch), "csv", **CSV_WRITE_OPTIONS)
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
