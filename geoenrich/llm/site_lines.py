@@ -18,7 +18,7 @@ from geoenrich.llm.frames import free_names, stored
 from geoenrich.llm.page_blocks import leaf_blocks
 
 MAX_SHARE = 0.1
-MIN_PAGES = 5
+MIN_PAGES = 2
 
 
 def page_lines(html: Column) -> Column:

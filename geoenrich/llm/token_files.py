@@ -25,7 +25,7 @@ from geoenrich.llm.words import slices
 END_ID = 2
 STRIPE_BYTES = 64 * 1024 * 1024
 ROW_INDEX_STRIDE = 1_000
-CACHED_PIECES = 600_000
+CACHED_PIECES = 400_000   # a worker remembers up to twice as many
 
 # Byte-level tokenizers split a text before they merge bytes, and always split before a space that no
 # white space follows. Texts are cut there, so that each distinct word is encoded once and looked up
@@ -50,19 +50,36 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        self.find_special = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.end = np.array([end_id], dtype="<u4").tobytes()
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}  # known pieces that may not have been used for a while
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text and the end id, as little-endian 32-bit integers."""
+        """The ids of each text and the end id, as little-endian 32-bit integers.
+
+        The string of a special token has that token's id, and the text around it is encoded on its own.
+        """
+        mixed = {i: self.find_special.split(t) for i, t in enumerate(texts) if any(s in t for s in self.special)}
+        if not mixed:
+            return [ids + self.end for ids in self._encode(texts)]
+        parts = [mixed.get(i, [t]) for i, t in enumerate(texts)]
+        coded = iter(self._encode([p for cut in parts for p in cut[::2]]))
+        return [b"".join(self.special[p].to_bytes(4, "little") if i % 2 else next(coded) for i, p in enumerate(cut)) + self.end
+                for cut in parts]
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of texts without special tokens."""
         words = [cut_words(t) for t in texts]
         if len(self.known) > CACHED_PIECES:
-            self.known = {}
-        new = {w: _CUT_WORD.split(w) for w in set().union(*words) if w not in self.known}
+            self.known, self.older = {}, self.known
+        missing = [w for w in set().union(*words) if w not in self.known]
+        self.known.update((w, self.older[w]) for w in missing if w in self.older)
+        new = {w: _CUT_WORD.split(w) for w in missing if w not in self.known}
         self._learn([p for p in set().union(*new.values()) if p not in self.known])
         self.known.update({w: b"".join(map(self.known.__getitem__, p)) for w, p in new.items() if len(p) > 1})
-        return [b"".join(map(self.known.__getitem__, w)) + self.end for w in words]
+        return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
     def _learn(self, pieces: list[str]) -> None:
         if pieces:

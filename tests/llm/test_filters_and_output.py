@@ -99,7 +99,6 @@ def test_token_files_round_trip(spark, tmp_path, tokenizer_file):
     token_files.write_token_files(docs.repartition(5), str(tmp_path / "tokens"), tokenizer_file)
     read = token_files.read_token_files(spark, str(tmp_path / "tokens"))
     plain = Tokenizer.from_file(tokenizer_file)
-    plain.encode_special_tokens = True
     start = 0
     got = read.withColumn("crc", token_files.ids_crc32(F.col("ids"))).orderBy("start").collect()
     for r, (doc_id, text) in zip(got, sorted(rows, key=lambda x: (x[0] is not None, x[0] or 0, x[1] or "")), strict=True):
@@ -123,7 +122,6 @@ def test_pieces_encode_like_whole_texts(tokenizer_file):
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(tokenizer_file)
-    plain.encode_special_tokens = True
     with open(tokenizer_file, encoding="utf-8") as f:
         encoder = token_files.PieceEncoder(f.read(), 2)
     draw = random.Random(1)

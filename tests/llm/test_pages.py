@@ -51,13 +51,13 @@ def test_blocks_of_broken_markup():
 
 def test_drops_lines_by_share_of_their_host(spark):
     rows = [(i, "a", [f"text {i}", "menu", "menu", "rare" if i < 5 else f"own {i}"]) for i in range(60)]
-    rows += [(100 + i, "b", ["menu", f"b {i}"]) for i in range(3)]  # too few pages to tell
+    rows += [(100 + i, "b", ["menu", f"b {i}"]) for i in range(3)] + [(150, "lone", ["menu", "text"])]
     rows += [(200 + i, None, ["none", None, f"n {i}"]) for i in range(6)] + [(300, "c", None), (301, "c", []), (0, "a", rows[0][2])]
     pages = spark.createDataFrame(rows, "page_id long, host string, lines array<string>")
     got = {r.page_id: r.lines for r in site_lines.drop_site_lines(pages, "host", "lines").collect()}
     assert got[0] == ["text 0", "rare"]  # on 6 of 61 pages, under the limit
     assert got[7] == ["text 7", "own 7"]
-    assert got[100] == ["menu", "b 0"]
+    assert got[100] == ["b 0"] and got[150] == ["menu", "text"]  # small sites repeat lines too; one page repeats none
     assert got[203] == ["n 3"]
     assert (got[300], got[301]) == (None, [])
     assert site_lines.drop_site_lines(pages.limit(0), "host", "lines").count() == 0
