@@ -14,7 +14,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from geoenrich.plans import acquire, acquired, coverage, feature_stats, features, holidays, models, patterns, reports, weather
+from geoenrich.plans import acquire, acquired, coverage, feature_stats, features, holidays, models, patterns, reports, upkeep, weather
 from geoenrich.streaming import consumers, surges
 from geoenrich.streaming import reports as stream_reports
 
@@ -40,6 +40,8 @@ JOBS = {
     **{name: getattr(coverage, name) for name in ("plan_weather_requests", "fill_pm25_from_nearest_cell")},
     **{name: getattr(patterns, name) for name in (
         "report_episodes", "dense_report_cells", "forecast_district_reports")},
+    **{name: getattr(upkeep, name) for name in (
+        "recover_rejected_reports", "feature_refresh_impact", "suggest_missing_labels")},
     **{name: getattr(holidays, name) for name in (
         "holiday_table_rows", "holiday_calendar", "holiday_week_buckets")},
     **{name: getattr(feature_stats, name) for name in (
