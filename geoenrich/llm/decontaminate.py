@@ -7,24 +7,28 @@ candidates. Words are ordered by rarity over the whole corpus and each window is
 rarest word. Only where a document holds that word is the window tried: it must fit between the
 document's ends (length and positional bounds) and then match exactly at that place.
 
-The benchmark is the query set: it is read in blocks of bounded size, and each block's index is
-broadcast. Documents are never shuffled.
+The benchmark is the query set: it is read in blocks of bounded size, and one block's index is
+broadcast at a time. Documents are not shuffled unless the benchmark has several blocks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geoenrich.llm.frames import free_names, stored
 from geoenrich.llm.words import ALPHANUMERIC, hash_words, slices
 
 WINDOW = 13
 MIN_SHARE = 0.05
 BLOCK_ITEMS = 20_000
+BLOCK_CHARS = 20_000_000
 MARKS = "n_words long, spans array<struct<start:long,stop:long>>, item_ids array<string>"
 
 
@@ -107,13 +111,15 @@ class WindowIndex:
 
 
 def _blocks(benchmark: DataFrame, id_col: str, text_col: str, size: int) -> Iterator[tuple[list, list]]:
-    ids, texts = [], []
+    """The benchmark in blocks of at most ``size`` items and about ``BLOCK_CHARS`` characters."""
+    ids, texts, chars = [], [], 0
     for row in benchmark.select(F.col(id_col).cast("string"), F.col(text_col)).toLocalIterator():
         ids.append(row[0])
         texts.append(row[1])
-        if len(ids) == size:
+        chars += len(row[1] or "")
+        if len(ids) == size or chars >= BLOCK_CHARS:
             yield ids, texts
-            ids, texts = [], []
+            ids, texts, chars = [], [], 0
     if ids:
         yield ids, texts
 
@@ -140,33 +146,47 @@ def count_words(docs: DataFrame, text_col: str, vocabulary: np.ndarray) -> dict[
     return {r.word: r.n for r in counts.groupBy("word").agg(F.sum("n").alias("n")).toLocalIterator()}
 
 
-def benchmark_marks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_id_col: str = "item_id",
-                    item_text_col: str = "text", window: int = WINDOW, block_items: int = BLOCK_ITEMS) -> Column:
-    """A struct column for ``docs``: ``n_words``, the ``spans`` of words hit, and the ``item_ids`` found.
+def with_benchmark_marks(docs: DataFrame, benchmark: DataFrame, into: str, text_col: str = "text",
+                         item_id_col: str = "item_id", item_text_col: str = "text", window: int = WINDOW,
+                         block_items: int = BLOCK_ITEMS) -> DataFrame:
+    """``docs`` with a struct column ``into``: ``n_words``, the ``spans`` of words hit, and the ``item_ids`` found.
 
     Words are runs of ASCII letters, digits and characters above ASCII, with A to Z as a to z.
     Spans are merged, disjoint and in order. A null or empty text has no words and no spans. Items
     without words match nothing; an item with a null id marks words but is not listed; repeated
-    items and ids are listed once. An empty benchmark marks nothing. The column does not depend on,
-    and cannot clash with, other columns of ``docs``.
+    items and ids are listed once. An empty benchmark marks nothing. ``into`` must be a new name.
+
+    A benchmark of one block marks the documents in place. Of a larger one, every block but the last is looked
+    for in a pass of its own, which stores what it finds and then gives up its index, so that no task
+    ever holds more than one block. Findings are joined to the documents by a digest of the text.
     """
-    spark = docs.sparkSession
-    parts = []
-    for ids, texts in _blocks(benchmark, item_id_col, item_text_col, block_items):
-        index = WindowIndex(ids, texts, window)
-        index.order_by_rarity(count_words(docs, text_col, index.vocabulary))
-        parts.append(_marks_udf(spark.sparkContext.broadcast(index))(F.col(text_col).cast("binary")))
-    if not parts:
-        nothing = WindowIndex([], [], window)
-        nothing.order_by_rarity({})
-        parts.append(_marks_udf(spark.sparkContext.broadcast(nothing))(F.col(text_col).cast("binary")))
-    if len(parts) == 1:
-        return parts[0]
-    found = F.array(*parts)
-    return F.struct(
-        found[0]["n_words"].alias("n_words"),
-        merge_spans(F.flatten(F.transform(found, lambda x: x["spans"]))).alias("spans"),
-        F.array_sort(F.array_distinct(F.flatten(F.transform(found, lambda x: x["item_ids"])))).alias("item_ids"))
+    text = F.col(text_col).cast("binary")
+
+    def index(block: tuple[list, list]) -> Broadcast:
+        windows = WindowIndex(*block, window)
+        windows.order_by_rarity(count_words(docs, text_col, windows.vocabulary))
+        return docs.sparkSession.sparkContext.broadcast(windows)
+
+    blocks = _blocks(benchmark, item_id_col, item_text_col, block_items)
+    block, found = next(blocks, ([], [])), []
+    for following in blocks:
+        shared = index(block)
+        found.append(stored(docs.select(F.sha2(text, 256).alias("digest"), _marks_udf(shared)(text).alias("m"))
+                            .where(F.size("m.spans") > 0).dropDuplicates(["digest"]), "decontamination", "found"))
+        shared.destroy()
+        block = following
+    marked = docs.withColumn(into, _marks_udf(index(block))(text))
+    if not found:
+        return marked
+    digest, spans, items = free_names(marked, "digest", "earlier_spans", "earlier_items")
+    earlier = stored(reduce(DataFrame.unionByName, found).groupBy(F.col("digest").alias(digest)).agg(
+        F.flatten(F.collect_list("m.spans")).alias(spans), F.flatten(F.collect_list("m.item_ids")).alias(items)),
+        "decontamination", "earlier")
+    marks = F.col(into)
+    return marked.withColumn(digest, F.sha2(text, 256)).join(earlier, digest, "left").withColumn(into, F.when(
+        F.col(spans).isNull(), marks).otherwise(F.struct(
+            marks["n_words"].alias("n_words"), merge_spans(F.concat(marks["spans"], spans)).alias("spans"),
+            F.array_sort(F.array_distinct(F.concat(marks["item_ids"], items))).alias("item_ids")))).select(*marked.columns)
 
 
 def merge_spans(spans: Column) -> Column:

@@ -64,10 +64,9 @@ def token_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document that lie in passages of benchmark items, and the items found."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     marks = F.col("marks")
-    found = docs.select("doc_id", decontaminate.benchmark_marks(
-        docs, read_table(spark, data_dir, "benchmark")).alias("marks"))
+    found = decontaminate.with_benchmark_marks(docs, read_table(spark, data_dir, "benchmark"), "marks")
     return found.select(
         "doc_id", marks["n_words"].alias("n_words"), decontaminate.hit_words(marks).alias("n_hit"),
         F.size(marks["item_ids"]).cast("long").alias("n_items"),

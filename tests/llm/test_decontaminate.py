@@ -45,8 +45,9 @@ def test_matches_brute_force(spark, plain_words, block_items):
     docs, items = cases()
     frame = spark.createDataFrame(docs, SCHEMA)
     benchmark = spark.createDataFrame(items, "item_id string, text string")
-    marks = decontaminate.benchmark_marks(frame, benchmark, block_items=block_items)
-    rows = frame.withColumn("marks", marks).select(
+    marked = decontaminate.with_benchmark_marks(frame, benchmark, "marks", block_items=block_items)
+    assert marked.columns == ["doc_id", "text", "n_words", "marks"]
+    rows = marked.select(
         "doc_id", "text", "marks", decontaminate.hit_words(F.col("marks")).alias("n_hit")).collect()
     assert len(rows) == len(docs)
     for r in rows:
@@ -54,17 +55,35 @@ def test_matches_brute_force(spark, plain_words, block_items):
         assert (r.marks.n_words, r.n_hit, list(r.marks.item_ids)) == want
 
 
+def test_one_block_is_held_at_a_time(spark, monkeypatch):
+    docs, items = cases()
+    held, context = [], type(spark.sparkContext)
+    share = context.broadcast
+
+    def broadcast(self, value):
+        shared = share(self, value)
+        if isinstance(value, decontaminate.WindowIndex):
+            assert all(earlier._jbroadcast is None or not earlier._jbroadcast.isValid() for earlier in held)
+            held.append(shared)
+        return shared
+
+    monkeypatch.setattr(context, "broadcast", broadcast)
+    decontaminate.with_benchmark_marks(spark.createDataFrame(docs, SCHEMA), spark.createDataFrame(
+        items, "item_id string, text string"), "marks", block_items=5).count()
+    assert len(held) == -(-len(items) // 5)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id string, text string")
-    marks = docs.select(decontaminate.benchmark_marks(docs, none).alias("m")).first().m
+    marks = decontaminate.with_benchmark_marks(docs, none, "m").first().m
     assert (marks.n_words, marks.spans, marks.item_ids) == (2, [], [])
-    assert docs.limit(0).select(decontaminate.benchmark_marks(docs.limit(0), none)).count() == 0
+    assert decontaminate.with_benchmark_marks(docs.limit(0), none, "m").count() == 0
 
 
 def test_long_text(spark):
     docs = spark.createDataFrame([(1, "word " * 900_000 + "one two three")], "doc_id long, text string")
     items = spark.createDataFrame([("a", "one two three")], "item_id string, text string")
-    marks = docs.select(decontaminate.benchmark_marks(docs, items).alias("m")).first().m
+    marks = decontaminate.with_benchmark_marks(docs, items, "m").first().m
     assert marks.n_words == 900_003
     assert [tuple(s) for s in marks.spans] == [(900_000, 900_003)]
