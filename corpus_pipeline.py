@@ -31,8 +31,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents of which benchmark passages make up a twentieth or more."""
     (marks,) = free_names(docs, "benchmark_marks")
-    found = decontaminate.benchmark_marks(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.withColumn(marks, found).where(~decontaminate.is_contaminated(F.col(marks))).drop(marks)
+    found = decontaminate.with_benchmark_marks(docs, read_table(spark, data_dir, "benchmark"), marks)
+    return found.where(~decontaminate.is_contaminated(F.col(marks))).drop(marks)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
