@@ -32,7 +32,8 @@ from geoenrich.llm.words import NOT_SPACE, hash_shingles, hash_words, mix, slice
 SHINGLE_WORDS = 5
 MIN_SIMILARITY_PERCENT = 80
 BANDS, BAND_ROWS = 32, 6
-BLOCK = 1_000
+BLOCK = 1_000               # documents that are compared with each other at a time
+BLOCK_SHINGLES = 2_000_000  # and their shingles
 _JOB = "near_duplicates"
 
 
@@ -137,7 +138,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     shared = stored(members.join(centres, "band").select(
         "band", "doc_id", "n", "first_id", "last_id", (F.xxhash64("doc_id") == F.col("mark")).alias("marked")),
         _JOB, "shared")
-    marked = shared.where("marked").groupBy("band").agg(F.min("doc_id").alias("marked_id"))
+    # Aggregates are stored before they are joined: with two freshly shuffled sides a frequent band can be split.
+    marked = stored(shared.where("marked").groupBy("band").agg(F.min("doc_id").alias("marked_id")), _JOB, "marked")
     stars = shared.join(marked, "band").select(
         "doc_id", F.explode(F.array("first_id", "last_id", "marked_id")).alias("centre")).where("doc_id <> centre")
     tried = stored(stars.select(F.greatest("doc_id", "centre").alias("a"), F.least("doc_id", "centre").alias("b"))
@@ -150,8 +152,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
 
     placed = stored(_at_roots(shared.select("band", "doc_id", "n", F.col("doc_id").alias("root")),
                               groups, "root"), _JOB, "placed")
-    split = placed.groupBy("band").agg(F.min("root").alias("r0"), F.max("root").alias("r1")).where("r0 < r1")
-    open_rows = stored(placed.join(split.select("band"), "band", "left_semi"), _JOB, "open")
+    split = stored(placed.groupBy("band").agg(F.min("root").alias("r0"), F.max("root").alias("r1"))
+                   .where("r0 < r1").select("band"), _JOB, "split")
+    open_rows = stored(placed.join(split, "band", "left_semi"), _JOB, "open")
     more = _links_across(open_rows, sets, min_similarity_percent)
     if not more.isEmpty():
         groups = union_find(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
@@ -184,9 +187,9 @@ def _common_sizes(rows: list[np.ndarray]) -> np.ndarray:
 
 
 def _links_across(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between members (``band``, ``doc_id``, ``root``) of one band whose roots differ.
+    """Links between members (``band``, ``doc_id``, ``n``, ``root``) of one band whose roots differ.
 
-    A band of many members is cut into blocks, and each pair of blocks is compared by one task.
+    A band of many members, or of very long ones, is cut into blocks, and each pair of blocks is compared by one task.
     """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, ids, roots, rows = None, [], [], []
@@ -214,7 +217,8 @@ def _links_across(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
         if ids:
             yield links()
 
-    blocks = members.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    blocks = stored(members.groupBy("band").agg(F.greatest(
+        F.ceil(F.count("*") / BLOCK), F.ceil(F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks")), _JOB, "blocks")
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     dealt = members.join(blocks, "band").select(
         "band", "doc_id", "root", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))

@@ -86,12 +86,14 @@ def test_signatures_estimate_similarity():
         assert np.std(errors) < 0.045
 
 
-def test_blocks_of_a_large_band(spark, monkeypatch):
+@pytest.mark.parametrize("limit, size", [("BLOCK", 7), ("BLOCK_SHINGLES", 200)])
+def test_blocks_of_a_large_band(spark, monkeypatch, limit, size):
     rng = random.Random(7)
     sets = [(i, sorted({rng.randrange(40) for _ in range(rng.choice([6, 30]))})) for i in range(40)]
-    members = spark.createDataFrame([(1, i, i // 2) for i, _ in sets] + [(2, 0, 0), (2, 5, 2)], "band long, doc_id long, root long")
+    members = spark.createDataFrame([(1, i, len(x), i // 2) for i, x in sets] + [(2, 0, 6, 0), (2, 5, 6, 2)],
+                                    "band long, doc_id long, n long, root long")
     want = {(a, b) for a, x in sets for b, y in sets
             if a // 2 > b // 2 and 100 * len({*x} & {*y}) >= 60 * len({*x} | {*y})}
-    monkeypatch.setattr(near_duplicates, "BLOCK", 7)
+    monkeypatch.setattr(near_duplicates, limit, size)
     frame = spark.createDataFrame(sets, "doc_id long, shingles array<long>")
     assert {tuple(r) for r in near_duplicates._links_across(members, frame, 60).collect()} == want
