@@ -16,6 +16,7 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,6 @@ from pyspark.sql import functions as F
 from geoenrich.llm.frames import stored
 
 MAX_LABELLED = 30_000   # labelled texts that a model is fitted on
-MAX_TERMS = 6_000       # strongest terms that a lexicon keeps
 MIN_TOXIC_TEXTS = 3     # texts that a term must occur in
 MIN_LIFT = 8.0          # times more frequent in toxic than in clean texts
 FUZZY_LETTERS = 5       # shorter terms only match exactly
@@ -35,6 +35,8 @@ CONTEXT_CHARS = 60
 THRESHOLD = 0.7
 
 _WORD = re.compile(r"[^\W\d_]+")
+# A word with a digit or symbol in place of a letter. It starts at a word's first letter only, so that long words cost no more.
+_DISGUISED = re.compile(r"(?<![^\W\d_])[^\W\d_]++[\d*@$!#][^\W\d_]+")
 _OPENING, _CLOSING = re.compile("[\"“„«‘'][^\"”“»’'\n]*$"), re.compile("^[^\"“„«‘'\n]*[\"”“»’']")
 # Verbs of saying and quoting in English, German, French and Spanish.
 _SAYING = re.compile(r"\b(said|says|called|calls|quoted|quotes|wrote|writes|sagte|sagt|nannte|schrieb|zitiert|dit|disait|"
@@ -143,7 +145,7 @@ class Model:
             self.seen = {}
         words = _WORD.findall(text.lower())
         hits = {}
-        for word in set(words):
+        for word in {*words, *_DISGUISED.findall(text.lower())}:
             if word not in self.seen:
                 self.seen[word] = self.automaton.match(word)
             if self.seen[word]:
@@ -151,7 +153,7 @@ class Model:
         if not hits:
             return [0.0, 0.0, 0.0, 1.0]
         context = dict.fromkeys(hits, 0.0)
-        for place in _WORD.finditer(text):
+        for place in chain(_WORD.finditer(text), _DISGUISED.finditer(text)):
             word = place[0].lower()
             if context.get(word, 1.0) < 1.0:
                 context[word] = max(context[word], context_weight(text, place.start(), place.end()))
@@ -164,14 +166,17 @@ class Model:
 
 
 def learn_terms(texts: DataFrame) -> tuple[list[Term], int, int]:
-    """The strongest terms of labelled ``texts`` (``text``, ``toxic``), and the numbers of toxic and clean texts."""
+    """The terms of labelled ``texts`` (``text``, ``toxic``), and the numbers of toxic and clean texts.
+
+    All terms are kept: their number is bounded by the labelled texts, of which :func:`fit` takes a bounded sample.
+    """
     total = texts.agg(F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("clean")).first()
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
     counts = texts.select("toxic", F.explode(words).alias("word")).groupBy("word").agg(
         F.count_if(F.col("toxic") == 1).alias("in_toxic"), F.count_if(F.col("toxic") == 0).alias("in_clean"))
     lift = (F.col("in_toxic") * max(total["clean"], 1)) / ((F.col("in_clean") + 0.5) * max(total["toxic"], 1))
     best = counts.where((F.col("in_toxic") >= MIN_TOXIC_TEXTS) & (lift >= MIN_LIFT)).orderBy(
-        F.desc(F.col("in_toxic") * F.log(lift)), "word").limit(MAX_TERMS)
+        F.desc(F.col("in_toxic") * F.log(lift)), "word")
     return [Term(*r) for r in best.collect()], total["toxic"], total["clean"]
 
 

@@ -53,10 +53,11 @@ def test_learns_terms_and_catches_misspellings(spark):
     model = toxicity.fit(docs, labels)
     assert {t.word for t in model.terms} == {"grumbly", "snotfaced", "blockhead"}
     tests = spark.createDataFrame([(1, "what a Grumbly one"), (2, "a riveraaa stone"), (3, None), (4, ""),
-                                   (5, "a bl0ckhead and a snotfacd fool"), (6, "fine words " * 50_000)], "n int, text string")
+                                   (5, "a bl0ckhead and a snotfacd fool"), (6, "fine words " * 50_000),
+                                   (7, "such a bl0ckhead"), (8, "gr*mbly thing"), (9, "x" * 300_000 + "0y")], "n int, text string")
     got = {r.n: r.s for r in tests.select("n", toxicity.toxicity(tests, model).alias("s")).collect()}
-    assert min(got[1], got[5]) >= toxicity.THRESHOLD
-    assert max(got[2], got[3], got[4], got[6]) < 0.2
+    assert min(got[1], got[5], got[7], got[8]) >= toxicity.THRESHOLD
+    assert max(got[2], got[3], got[4], got[6], got[9]) < 0.2
 
 
 def test_without_labels_everything_is_clean(spark):
