@@ -35,8 +35,7 @@ CONTEXT_CHARS = 60
 THRESHOLD = 0.7
 
 _WORD = re.compile(r"[^\W\d_]+")
-# A word with a digit or symbol in place of a letter. It starts at a word's first letter only, so that long words cost no more.
-_DISGUISED = re.compile(r"(?<![^\W\d_])[^\W\d_]++[\d*@$!#][^\W\d_]+")
+_DISGUISE = re.compile(r"[\d*@$!#](?=[^\W\d_])")
 _OPENING, _CLOSING = re.compile("[\"“„«‘'][^\"”“»’'\n]*$"), re.compile("^[^\"“„«‘'\n]*[\"”“»’']")
 # Verbs of saying and quoting in English, German, French and Spanish.
 _SAYING = re.compile(r"\b(said|says|called|calls|quoted|quotes|wrote|writes|sagte|sagt|nannte|schrieb|zitiert|dit|disait|"
@@ -114,6 +113,19 @@ class LexiconAutomaton:
         return (lambda best: (best[2], best[0]))(min(found, key=lambda x: x[:2])) if found else None
 
 
+def disguised_words(text: str) -> Iterator[tuple[int, int]]:
+    """Places of words that hold a digit or symbol in place of one letter.
+
+    The search is for the few such signs before a letter; only around these are words looked at.
+    """
+    for sign in _DISGUISE.finditer(text):
+        start = sign.start()
+        while start and text[start - 1].isalpha():
+            start -= 1
+        if start < sign.start():
+            yield start, _WORD.match(text, sign.end()).end()
+
+
 def context_weight(text: str, start: int, end: int) -> float:
     """How much a hit counts: less where its window shows a quotation."""
     before, after = text[max(0, start - CONTEXT_CHARS):start], text[end:end + CONTEXT_CHARS]
@@ -143,9 +155,10 @@ class Model:
         """Evidence of a text: its strongest term, its three strongest, and all relative to its length."""
         if len(self.seen) > 500_000:
             self.seen = {}
-        words = _WORD.findall(text.lower())
+        lowered = text.lower()
+        words = _WORD.findall(lowered)
         hits = {}
-        for word in {*words, *_DISGUISED.findall(text.lower())}:
+        for word in {*words, *(lowered[a:b] for a, b in disguised_words(lowered))}:
             if word not in self.seen:
                 self.seen[word] = self.automaton.match(word)
             if self.seen[word]:
@@ -153,10 +166,10 @@ class Model:
         if not hits:
             return [0.0, 0.0, 0.0, 1.0]
         context = dict.fromkeys(hits, 0.0)
-        for place in chain(_WORD.finditer(text), _DISGUISED.finditer(text)):
-            word = place[0].lower()
+        for start, end in chain((place.span() for place in _WORD.finditer(text)), disguised_words(text)):
+            word = text[start:end].lower()
             if context.get(word, 1.0) < 1.0:
-                context[word] = max(context[word], context_weight(text, place.start(), place.end()))
+                context[word] = max(context[word], context_weight(text, start, end))
         found = sorted((max(0.0, self.lift(term, label)) * (FUZZY_WEIGHT if edits else 1.0) * (context[word] or 1.0)
                         for word, (term, edits) in hits.items()), reverse=True)
         return [found[0], sum(found[:3]), sum(found) / math.log(len(words) + 10), 1.0]
