@@ -28,6 +28,15 @@ def test_export_and_scan_round_trip(spark):
     assert {(r.year, r.week, r.lat) for r in back} == {(2024, 15, 13.7)}
 
 
+def test_exports_are_split_into_files_of_bounded_size(spark):
+    df = spark.range(25).selectExpr("id", "concat('line one\\nline ', id) as v").coalesce(1)
+    for single, files in ((False, 3), (True, 1)):
+        out = os.path.join(tempfile.mkdtemp(prefix="csv-"), "rows")
+        tables.export_csv(df, out, single_file=single, rows_per_file=10)
+        assert len([f for f in os.listdir(out) if f.endswith(".csv")]) == files
+        assert sorted(tables.scan_csv(spark, out, df.schema).collect()) == sorted(df.collect())
+
+
 def test_append_keeps_earlier_batches(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="csv-"), "log")
     df = spark.createDataFrame([(1, "a")], "k int, v string")
