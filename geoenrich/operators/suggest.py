@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from geoenrich.functions import columns as C
 from geoenrich.operators.cleaning import DEFAULT_RULES, CleaningRules, keep_clean
+from geoenrich.sources.storage import new_output_dir, output_path
 
 FEATURES = 1 << 15
 EVIDENCE_WEIGHTS = (0.0, 0.1, 0.3, 1.0)
@@ -89,7 +90,11 @@ def suggest_labels(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Data
         rules.label_column, F.when(missing, F.lit(rules.vocabulary[0])).otherwise(kind))
     rows = report_features(keep_clean(filled, rules).select(
         "ticket_id", "comment", "organization", "subdistrict", "district", C.date_prefix(rules.timestamp_column).alias("date"),
-        F.when(~F.col("unlabelled"), C.split_labels(rules.label_column)).alias("labels")))
+        F.when(~F.col("unlabelled"), C.split_labels(rules.label_column)).alias("labels"))).select(
+        "ticket_id", "date", "labels", "features")
+    path = output_path(new_output_dir(raw.sparkSession, "suggest_labels"), "features")
+    rows.write.parquet(path)  # read several times below, and slow to compute
+    rows = raw.sparkSession.read.schema(rows.schema).parquet(path)
     labelled = rows.where("labels is not null")
     day = last_training_day(labelled) or dt.date(1970, 1, 1)  # without labelled reports any day will do
     known = labelled.where(F.col("date") <= day)

@@ -55,6 +55,11 @@ def test_suggestions_follow_the_text_and_ignore_test_labels(spark):
     assert all(first[str(i)].suggested_label == ("น้ำท่วม" if i % 5 < 2 else "ถนน") for i in range(160, 200))
 
 
+def test_features_for_suggestions_are_computed_once(spark):
+    files = suggest.suggest_labels(made_up_reports(spark, "ถนน")).inputFiles()
+    assert files and all("/suggest_labels/" in f for f in files)
+
+
 def test_suggestions_without_labelled_reports(spark):
     (row,) = suggest.suggest_labels(reports(spark, {"type": None})).collect()
     assert row.actual_labels is None and row.suggested_label
