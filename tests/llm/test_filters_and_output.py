@@ -130,3 +130,29 @@ def test_pieces_encode_like_whole_texts(tokenizer_file):
     for text, coded in zip(texts, encoder.encode(texts), strict=True):
         ids = [*plain.encode(text, add_special_tokens=False).ids, 2]
         assert coded == b"".join(i.to_bytes(4, "little") for i in ids), text
+
+
+def test_runs_of_letters_need_no_search_for_splits(tokenizer_file):
+    """Random words and punctuation, made up for the test; only what is no run of letters is searched for splits."""
+    from tokenizers import Tokenizer
+
+    plain = Tokenizer.from_file(tokenizer_file)
+    with open(tokenizer_file, encoding="utf-8") as f:
+        encoder = token_files.PieceEncoder(f.read(), 2)
+    searched = []
+
+    class Recorder:
+        def encode(self, pieces, **options):
+            searched.extend(pieces)
+            return plain.encode(pieces, **options)
+
+    encoder.tokenizer = Recorder()
+    draw = random.Random(2)
+    word = lambda: "".join(draw.choices("abcdeXYZ\u00e9\u00df\u0142", k=draw.randint(1, 12)))
+    texts = ["".join(draw.choice(["", " "]) + word() + draw.choice(["", ",", ".\n", "***", "'", "\u00d7", " ", "7"])
+                     for _ in range(draw.randint(0, 40))) for _ in range(400)]
+    for text, coded in zip(texts, encoder.encode(texts), strict=True):
+        ids = [*plain.encode(text, add_special_tokens=False).ids, 2]
+        assert coded == b"".join(i.to_bytes(4, "little") for i in ids), text
+    assert searched
+    assert not [p for p in searched if p.removeprefix(" ").isalpha()]
